@@ -18,7 +18,7 @@ from idcensus.plans import clusters, daily, exports, reports
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
 from idcensus.session import work_path
 from idcensus.sources import sinks, tables
-from idcensus.sources.tables import filter_digit_prefix, filter_snapshot, load
+from idcensus.sources.tables import filter_snapshot, load
 
 RUN_DATE = "20171220"
 PREVIOUS_DATE = "20171219"
@@ -86,15 +86,15 @@ def filter_age_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """One raw record per raw identity pair of 20171220, survivor chosen repeatably."""
-    rows = filter_digit_prefix(filter_snapshot(cert_info(spark, data_dir), RUN_DATE))
+    rows = tables.filter_digit_prefix(filter_snapshot(cert_info(spark, data_dir), RUN_DATE))
     unique = transforms.dedup_identities(
         rows.select("imei", "user_id", "first_id_number", "second_id_number"))
     return unique.select("imei", "user_id", "first_id_number", "second_id_number")
 
 
-def filter_digit_prefix_all(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_digit_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Certification records of all days whose identity prefix starts with a digit."""
-    return filter_digit_prefix(cert_info(spark, data_dir))
+    return tables.filter_digit_prefix(cert_info(spark, data_dir))
 
 
 def scan_cert_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def legacy_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw records, distinct identities and joined device rows of the legacy path."""
     cert = cert_info(spark, data_dir)
-    rows = filter_digit_prefix(cert).select("user_id", "first_id_number", "second_id_number")
+    rows = tables.filter_digit_prefix(cert).select("user_id", "first_id_number", "second_id_number")
     unique = transforms.dedup_identities(rows, order_by=("user_id",), count_as="raw_rows")
     head = unique.agg(F.sum("raw_rows").cast("bigint").alias("raw_count"),
                       F.count(F.lit(1)).alias("unique_count")).first()
@@ -246,7 +246,7 @@ def cluster_size_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_identities_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct raw identity pairs per day."""
-    rows = filter_digit_prefix(cert_info(spark, data_dir))
+    rows = tables.filter_digit_prefix(cert_info(spark, data_dir))
     pair = F.struct("first_id_number", "second_id_number")
     return sketches.approx_distinct_by(rows, ["stat_date"], {"approx_identities": pair})
 
