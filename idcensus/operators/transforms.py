@@ -132,6 +132,17 @@ def known_device_keys(known: DataFrame) -> DataFrame:
     return known.select("imei").where(F.col("imei").isNotNull()).distinct()
 
 
+def flag_new_devices(decoded: DataFrame, known: DataFrame, flag: str = "_new_device") -> DataFrame:
+    """Add a boolean column: true when the row's device is not in the training set.
+
+    A left join to the distinct known keys, so the row count is unchanged and
+    the flag can be counted in the same aggregate as everything else.
+    """
+    keys = known_device_keys(known).withColumn("_known", F.lit(True))
+    flagged = decoded.join(keys, on="imei", how="left")
+    return flagged.withColumn(flag, F.col("_known").isNull()).drop("_known")
+
+
 def exclude_known_devices(labels: DataFrame, known: DataFrame) -> DataFrame:
     """Rows whose ``imei`` is not a device of the training set.
 

@@ -27,7 +27,7 @@ from idcensus.operators.transforms import (
     decode_identities,
     dedup_identities,
     filter_age_band,
-    known_device_keys,
+    flag_new_devices,
     rejected_rows,
     to_new_labels,
     valid_rows,
@@ -329,18 +329,14 @@ def scheduled_runs(spark: SparkSession, requests: DataFrame, cert: DataFrame, kn
     decoded = decode_snapshots(rows, age_year=F.col("age_year"), run_keys=("age_year",))
     decoded = decoded.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        funnel = funnel_counts(decoded, group_by=("stat_date", "age_year"), lo=lo, hi=hi)
+        funnel = funnel_counts(flag_new_devices(decoded, known), group_by=("stat_date", "age_year"),
+                               lo=lo, hi=hi, new_label_flag="_new_device")
         kept =spark.createDataFrame(sorted(final_year.items()), "stat_date string, age_year int")
         demo = filter_age_band(valid_rows(decoded), lo, hi).join(
             kept, on=["stat_date", "age_year"], how="left_semi")
         overwrite_days(demo.select(*[f.name for f in DEMOGRAPHICS.fields], "stat_date"),
                        demographics_target, DEMOGRAPHICS)
-        keys = known_device_keys(known).withColumn("_known", F.lit(True))
-        fresh = (filter_age_band(valid_rows(decoded), lo, hi)
-                 .select("stat_date", "age_year", "imei").join(keys, on="imei", how="left")
-                 .groupBy("stat_date", "age_year")
-                 .agg(F.count_if(F.col("_known").isNull()).alias("new_label_count")))
-        counts = funnel.join(fresh, on=["stat_date", "age_year"], how="left").collect()
+        counts = funnel.collect()
     finally:
         decoded.unpersist()
 

@@ -18,6 +18,7 @@ from idcensus.operators.metrics import funnel_counts, gender_counts
 from idcensus.operators.transforms import (
     decode_identities,
     filter_age_band,
+    flag_new_devices,
     known_device_keys,
     to_new_labels,
     valid_rows,
@@ -76,21 +77,15 @@ def daily_funnel_by_day(cert: DataFrame, known: DataFrame, lo: int = AGE_LO,
                         hi: int = AGE_HI) -> DataFrame:
     """The run funnel for every snapshot day, in one pass over the records.
 
-    All days deduplicate in one shuffle, each with its own age year. New-label
-    counts come from a left join of the valid rows to the distinct known
-    device keys, aggregated in the same final step.
+    All days deduplicate in one shuffle, each with its own age year; the
+    new-label flag comes from a left join to the distinct known device keys
+    and is counted in the same final aggregate.
     """
-    decoded = decode_snapshots(cert)
-    funnel = funnel_counts(decoded, lo=lo, hi=hi)
-    demo = demographics_of(decoded, lo, hi, with_day=True)
-    keys = known_device_keys(known).withColumn("_known", F.lit(True))
-    fresh = (demo.select("stat_date", "imei").join(keys, on="imei", how="left")
-             .groupBy("stat_date").agg(F.count_if(F.col("_known").isNull()).alias("new_label_count")))
-    out = funnel.join(fresh, on="stat_date", how="left")
-    return out.select(
+    flagged = flag_new_devices(decode_snapshots(cert), known)
+    funnel = funnel_counts(flagged, lo=lo, hi=hi, new_label_flag="_new_device")
+    return funnel.select(
         "stat_date", "raw_count", "unique_count", "rejected_count", "valid_count",
-        "male_count", "female_count", "gender_ratio",
-        F.coalesce(F.col("new_label_count"), F.lit(0)).cast("bigint").alias("new_label_count"))
+        "male_count", "female_count", "gender_ratio", "new_label_count")
 
 
 def reject_reasons_by_day(cert: DataFrame) -> DataFrame:
