@@ -11,7 +11,6 @@ from idcensus.functions.identity import (
     decode_sex,
     encode_sex,
     gender_from_parity,
-    reject_reason,
 )
 from idcensus.functions.text import (
     TRIM_CHARS,
@@ -39,5 +38,4 @@ __all__ = [
     "is_signed_int",
     "normalize_run_date",
     "parse_integer",
-    "reject_reason",
 ]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from idcensus.functions.text import clean_text, parse_integer
+from idcensus.functions.text import parse_integer
 
 MALE = "male"
 FEMALE = "female"
@@ -62,19 +62,3 @@ def decode_sex(code: Column | str) -> Column:
     """Label text: code 1 is male, every other code (null too) female."""
     c = _col(code)
     return F.when(c == 1, F.lit(MALE)).otherwise(F.lit(FEMALE))
-
-
-def reject_reason(imei: Column | str, user_id: Column | str,
-                  first_id: Column | str, second_id: Column | str) -> Column:
-    """First reason a raw record cannot be decoded, or null when it can."""
-    first_clean = clean_text(first_id)
-    second_value = parse_integer(clean_text(second_id), "int")
-    year = birth_year(birthday(first_clean))
-    return (
-        F.when(_col(imei).isNull(), F.lit("null_imei"))
-        .when(_col(user_id).isNull(), F.lit("bad_uid"))
-        .when(second_value.isNull(), F.lit("bad_second_id"))
-        .when(F.coalesce(F.length(first_clean), F.lit(0)) < MIN_FIRST_ID_LENGTH,
-              F.lit("short_id"))
-        .when(year.isNull(), F.lit("bad_birth_year"))
-    )

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from idcensus.functions.identity import (
+    MIN_FIRST_ID_LENGTH,
     age_in_year,
     birth_year,
     birthday,
     decode_sex,
     encode_sex,
     gender_from_parity,
-    reject_reason,
 )
 from idcensus.functions.text import clean_text, parse_integer
 
@@ -78,24 +78,50 @@ def decode_identities(df: DataFrame, year: Column | int,
     record can be counted or set aside instead of failing the whole job.
     ``keep`` maps output names to input columns carried through unchanged,
     such as the raw values a quarantine needs.
+
+    The parse runs in stages (clean, then cut, then judge): each stage's
+    columns are referenced several times by the next, so the optimizer keeps
+    the stages apart and every trim, pattern match and cast runs once per row.
     """
-    first_clean = clean_text("first_id_number")
-    second_value = parse_integer(clean_text("second_id_number"), "int")
-    born = birthday(first_clean)
-    reason = reject_reason("imei", uid_col, "first_id_number", "second_id_number")
-    ok = reason.isNull()
+    carried = [F.col(src).alias(name) for name, src in (keep or {}).items()]
+    names = [name for name in (keep or {})]
+    year_col = year if isinstance(year, Column) else F.lit(int(year))
+    cleaned = df.select(
+        *carried,
+        F.col("imei").isNull().alias("_no_imei"),
+        F.col(uid_col).cast("bigint").alias("_uid"),
+        clean_text("imei").alias("_imei"),
+        clean_text("first_id_number").alias("_first"),
+        parse_integer(clean_text("second_id_number"), "int").alias("_second"),
+        year_col.cast("int").alias("_year"),
+    )
+    cut = cleaned.select(
+        *names, "_no_imei", "_uid", "_imei", "_first", "_second", "_year",
+        F.coalesce(F.length("_first"), F.lit(0)).alias("_first_len"),
+        birthday("_first").alias("_born"),
+    )
+    judged = cut.select(
+        *names, "_uid", "_imei", "_first", "_second", "_year", "_born",
+        birth_year("_born").alias("_birth_year"),
+        F.when(F.col("_no_imei"), F.lit("null_imei"))
+        .when(F.col("_uid").isNull(), F.lit("bad_uid"))
+        .when(F.col("_second").isNull(), F.lit("bad_second_id"))
+        .when(F.col("_first_len") < MIN_FIRST_ID_LENGTH, F.lit("short_id"))
+        .when(birth_year("_born").isNull(), F.lit("bad_birth_year"))
+        .alias("reject_reason"),
+    )
+    ok = F.col("reject_reason").isNull()
     decoded = {
-        "imei": clean_text("imei"),
-        "uid": F.col(uid_col).cast("bigint"),
-        "first_id_number": first_clean,
-        "second_id_number": second_value.cast("string"),
-        "birthday": born,
-        "age": age_in_year(birth_year(born), year),
-        "gender": gender_from_parity(second_value),
+        "imei": F.col("_imei"),
+        "uid": F.col("_uid"),
+        "first_id_number": F.col("_first"),
+        "second_id_number": F.col("_second").cast("string"),
+        "birthday": F.col("_born"),
+        "age": age_in_year("_birth_year", F.col("_year")),
+        "gender": gender_from_parity("_second"),
     }
     cols = [F.when(ok, expr).alias(name) for name, expr in decoded.items()]
-    raw = [F.col(src).alias(name) for name, src in (keep or {}).items()]
-    return df.select(*raw, *cols, reason.alias("reject_reason"))
+    return judged.select(*names, *cols, "reject_reason")
 
 
 def valid_rows(decoded: DataFrame) -> DataFrame:
