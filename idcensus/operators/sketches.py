@@ -54,7 +54,10 @@ def _local_heavy(column: str, min_share: float):
             counts.update(values.dropna().value_counts().to_dict())
         floor = min_share * rows
         heavy = [value for value, n in counts.items() if n >= floor]
-        yield pd.DataFrame({column: pd.Series(heavy, dtype="object")})
+        yield pd.DataFrame({
+            column: pd.Series(heavy + [None], dtype="object"),
+            "_rows": pd.Series([0] * len(heavy) + [rows], dtype="int64"),
+        })
     return emit
 
 
@@ -62,16 +65,16 @@ def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01,
                   count_name: str = "row_count") -> DataFrame:
     """Values of ``column`` holding at least ``min_share`` of all rows, with exact counts.
 
-    Nulls are never reported but count among all rows. One scalar action
-    counts the rows; candidates come from a per-partition pass; only rows of
-    candidate values take part in the final count.
+    Nulls are never reported but count among all rows. The first pass emits,
+    per partition, its candidates and its row count (one small checkpointed
+    frame); the second counts only the rows of candidate values.
     """
-    total = df.count()
     values = df.select(column)
-    schema = values.schema
-    candidates = values.mapInPandas(_local_heavy(column, min_share), schema).distinct()
+    schema = f"`{column}` {values.schema[column].dataType.simpleString()}, _rows bigint"
     ensure_checkpoint_dir(df.sparkSession)
-    candidates = candidates.checkpoint()
+    local = values.mapInPandas(_local_heavy(column, min_share), schema).checkpoint()
+    total = local.agg(F.sum("_rows")).first()[0] or 0
+    candidates = local.where(F.col(column).isNotNull()).select(column).distinct()
     n_candidates = candidates.count()
     side = F.broadcast(candidates) if n_candidates <= BROADCAST_CANDIDATE_LIMIT else candidates
     hits = values.join(side, on=column, how="left_semi")

@@ -167,6 +167,11 @@ def reject_reasons_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.reject_reasons_by_day(cert_info(spark, data_dir))
 
 
+def reject_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed survivors per day and reason as a share of unique identities."""
+    return reports.reject_share_by_day(cert_info(spark, data_dir))
+
+
 def age_gender_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Demographics rows of 20171220 per age and gender."""
     return reports.age_gender_distribution(daily_demographics(spark, data_dir))
@@ -292,14 +297,14 @@ def backfill_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current demographics: one row per decoded identity from its latest day.
 
-    The backfilled table is merged into a current table keyed by identity.
+    Every day is backfilled, then merged into a current table keyed by
+    identity; the merge is run twice to show that a rerun changes nothing.
     """
     out = work_path(spark, "latest")
     daily.backfill_demographics(spark, cert_info(spark, data_dir), f"{out}/demographics")
     rows = daily.read_demographics(spark, f"{out}/demographics")
-    current = reports.upsert_current(None, rows)
-    sinks.overwrite_table(current, f"{out}/current", sinks.with_day(DEMOGRAPHICS))
-    return spark.read.schema(sinks.with_day(DEMOGRAPHICS)).parquet(f"{out}/current")
+    reports.upsert_current_table(spark, f"{out}/current", rows)
+    return reports.upsert_current_table(spark, f"{out}/current", rows)
 
 
 def scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ keys join pre-aggregated counts rather than emitting every pair.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idcensus.functions.dates import day_start
@@ -25,6 +26,8 @@ from idcensus.operators.transforms import (
 )
 from idcensus.plans.daily import AGE_HI, AGE_LO, decode_snapshots, demographics_of
 from idcensus.schemas import DEMOGRAPHICS
+from idcensus.session import ensure_checkpoint_dir
+from idcensus.sources.sinks import overwrite_table, with_day
 from idcensus.sources.tables import filter_digit_prefix, filter_snapshot
 
 CERT_COLUMNS = ("imei", "user_id", "first_id_number", "second_id_number", "stat_date",
@@ -95,6 +98,23 @@ def reject_reasons_by_day(cert: DataFrame) -> DataFrame:
             .groupBy("stat_date", "reject_reason").agg(F.count(F.lit(1)).alias("row_count")))
 
 
+def reject_share_by_day(cert: DataFrame) -> DataFrame:
+    """Malformed survivors per day and reason, as a share of the day's unique identities.
+
+    A rising share for one reason is the usual sign that an upstream system
+    changed the format of a field. The per-reason counts are aggregated first;
+    the day totals come from a window over those few rows per day.
+    """
+    decoded = decode_snapshots(cert)
+    per_reason = decoded.groupBy("stat_date", "reject_reason").agg(
+        F.count(F.lit(1)).alias("row_count"))
+    day = Window.partitionBy("stat_date")
+    shares = per_reason.withColumn("unique_count", F.sum("row_count").over(day).cast("bigint"))
+    return shares.where(F.col("reject_reason").isNotNull()).select(
+        "stat_date", "reject_reason", "row_count", "unique_count",
+        (F.col("row_count") / F.col("unique_count")).alias("share"))
+
+
 def age_gender_distribution(demographics: DataFrame) -> DataFrame:
     """Rows per (age, gender)."""
     return demographics.groupBy("age", "gender").agg(F.count(F.lit(1)).alias("row_count"))
@@ -215,6 +235,25 @@ def upsert_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_identity(rows)
 
 
+def upsert_current_table(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the current table at ``target`` (a folder) and return it.
+
+    The merged rows are checkpointed to the session's shared folder before the
+    target is replaced, so the write never reads the files it overwrites.
+    Running the same merge again leaves the table unchanged.
+    """
+    ensure_checkpoint_dir(spark)
+    schema = with_day(DEMOGRAPHICS)
+    try:
+        current = spark.read.schema(schema).parquet(target)
+        current.limit(1).count()
+    except AnalysisException:
+        current = None
+    merged = upsert_current(current, updates.select(*schema.fieldNames())).checkpoint()
+    overwrite_table(merged, target, schema)
+    return spark.read.schema(schema).parquet(target)
+
+
 def device_account_fanout(devices: DataFrame, day: str) -> DataFrame:
     """Devices per number of distinct linked accounts on one day."""
     links = (filter_snapshot(devices, day)

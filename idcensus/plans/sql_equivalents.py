@@ -307,6 +307,19 @@ SELECT stat_date, reject_reason, count(*) AS row_count
 FROM decoded WHERE reject_reason IS NOT NULL GROUP BY stat_date, reject_reason
 """
 
+REJECT_SHARE_BY_DAY_SQL = f"""
+WITH {_decoded('', _DAY_YEAR)},
+per_reason AS (
+  SELECT stat_date, reject_reason, count(*) AS row_count FROM decoded
+  GROUP BY stat_date, reject_reason
+),
+per_day AS (SELECT stat_date, count(*) AS unique_count FROM decoded GROUP BY stat_date)
+SELECT r.stat_date, r.reject_reason, r.row_count, d.unique_count,
+       r.row_count::DOUBLE / d.unique_count AS share
+FROM per_reason r JOIN per_day d ON r.stat_date = d.stat_date
+WHERE r.reject_reason IS NOT NULL
+"""
+
 BACKFILL_DEMOGRAPHICS_SQL = f"""
 WITH {_decoded('', _DAY_YEAR)}
 SELECT {_DEMO_COLS}, stat_date FROM decoded WHERE {_VALID}
@@ -529,6 +542,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "sex_code_roundtrip": SEX_CODE_ROUNDTRIP_SQL,
     "daily_funnel_by_day": DAILY_FUNNEL_BY_DAY_SQL,
     "reject_reasons_by_day": REJECT_REASONS_BY_DAY_SQL,
+    "reject_share_by_day": REJECT_SHARE_BY_DAY_SQL,
     "age_gender_distribution": AGE_GENDER_DISTRIBUTION_SQL,
     "birth_year_distribution": BIRTH_YEAR_DISTRIBUTION_SQL,
     "shared_devices": SHARED_DEVICES_SQL,

@@ -74,6 +74,20 @@ def test_latest_demographics_upsert_is_day_by_day_and_idempotent(spark, small_di
     assert frame_rows(again) == frame_rows(merged_once)
 
 
+def test_current_table_upsert_day_by_day_matches_one_merge(spark, small_dir):
+    ensure_checkpoint_dir(spark)
+    rows = reports.all_day_demographics(jobs.cert_info(spark, small_dir))
+    rows = rows.select(*rows.columns).checkpoint()
+    root = work_path(spark, "test-upsert")
+    days = sorted(r["stat_date"] for r in rows.select("stat_date").distinct().collect())
+    for day in days:
+        reports.upsert_current_table(spark, f"{root}/daily", rows.where(F.col("stat_date") == day))
+    once = reports.upsert_current_table(spark, f"{root}/once", rows)
+    assert frame_rows(spark.read.parquet(f"{root}/daily")) == frame_rows(once)
+    rerun = reports.upsert_current_table(spark, f"{root}/daily", rows)
+    assert frame_rows(rerun) == frame_rows(once)
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
