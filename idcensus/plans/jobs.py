@@ -234,7 +234,7 @@ def duplicate_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Demographics of 20171220 attached to every account linked to the same device."""
+    """Every account linked to a device on 20171220, with the device's demographics profile."""
     return reports.device_profile_join(daily_demographics(spark, data_dir),
                                        device_uid(spark, data_dir), RUN_DATE)
 

@@ -285,16 +285,31 @@ def duplicate_rows_by_day(cert: DataFrame) -> DataFrame:
 
 
 def device_profile_join(demographics: DataFrame, devices: DataFrame, day: str) -> DataFrame:
-    """Each demographics row paired with every account linked to its device.
-
-    The device map's imei is trimmed before matching. The output is one row
-    per pair by definition; a shuffled equi-join with AQE skew splitting keeps
-    a hot device id from landing in one task.
+    """Each account linked to a device on ``day``, with that device's demographics profile.
+
+    One row per device-map row of the day whose imei, trimmed, carries
+    demographics rows: ``imei``, ``linked_uid`` (null kept, repeats kept) and
+    the device's profile — how many demographics rows it carries, how many are
+    male and female, and their youngest and oldest age.
+
+    Every (demographics row, linked account) pair would be quadratic in a
+    shared default device id, so the demographics are first reduced to one
+    profile row per device (partial aggregation before the shuffle) and the
+    links join that. The output is at most one row per link; ``profile_rows``
+    says how many pairs each link stands for.
     """
+    profiles = demographics.groupBy("imei").agg(
+        F.count(F.lit(1)).alias("profile_rows"),
+        F.count_if(F.col("gender") == MALE).alias("male_count"),
+        F.count_if(F.col("gender") == FEMALE).alias("female_count"),
+        F.min("age").alias("min_age"),
+        F.max("age").alias("max_age"),
+    )
     links = filter_snapshot(devices, day).select(
         clean_text("imei").alias("imei"), F.col("uid").alias("linked_uid"))
-    joined = demographics.select("imei", "uid", "age", "gender").join(links, on="imei")
-    return joined.select("imei", "linked_uid", "uid", "age", "gender")
+    joined = links.join(profiles, on="imei")
+    return joined.select("imei", "linked_uid", "profile_rows", "male_count", "female_count",
+                         "min_age", "max_age")
 
 
 def all_day_demographics(cert: DataFrame, lo: int = AGE_LO, hi: int = AGE_HI) -> DataFrame:

@@ -223,8 +223,15 @@ HAVING count(*) FILTER (WHERE sex = 'male') > 0 AND count(*) FILTER (WHERE sex =
 
 DEVICE_PROFILE_JOIN_SQL = f"""
 WITH {_DEMO_CTE}
-SELECT d.imei, u.uid AS linked_uid, d.uid, d.age, d.gender
-FROM demo d JOIN device_uid u ON {_trim('u.imei')} = d.imei
+SELECT p.imei, u.uid AS linked_uid, p.profile_rows, p.male_count, p.female_count,
+       p.min_age, p.max_age
+FROM device_uid u
+JOIN (SELECT imei, count(*) AS profile_rows,
+             count(*) FILTER (WHERE gender = 'male') AS male_count,
+             count(*) FILTER (WHERE gender = 'female') AS female_count,
+             min(age) AS min_age, max(age) AS max_age
+      FROM demo GROUP BY imei) p
+  ON {_trim('u.imei')} = p.imei
 WHERE u.{_DAY}
 """
 

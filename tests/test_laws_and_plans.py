@@ -103,3 +103,30 @@ def test_daily_plan_pushes_the_day_and_prunes_columns(spark, small_dir):
 def test_funnel_of_all_days_dedups_in_one_shuffle(spark, small_dir):
     plan = _plan(reports.decode_snapshots(jobs.cert_info(spark, small_dir)))
     assert plan.count("Exchange hashpartitioning(stat_date") == 1
+
+
+def test_device_profile_stands_for_every_pair(spark):
+    demo = spark.createDataFrame(
+        [("d1", 1, 30, "male"), ("d1", 2, 40, "female"), ("d1", 2, 40, "female"),
+         ("d2", 3, 8, "male"), ("d3", 4, 76, "female")],
+        "imei string, uid bigint, age int, gender string")
+    # Made-up device map: a padded imei, a repeated link, a null account and an unmatched device.
+    links = spark.createDataFrame(
+        [(" d1\t", 10, "20171220"), ("d1", 11, "20171220"), ("d1", 11, "20171220"),
+         ("d2", None, "20171220"), ("d9", 12, "20171220"), ("d3", 13, "20171219")],
+        "imei string, uid bigint, stat_date string")
+    profile = reports.device_profile_join(demo, links, "20171220")
+    assert frame_rows(profile) == [
+        ("d1", 10, 3, 1, 2, 30, 40), ("d1", 11, 3, 1, 2, 30, 40), ("d1", 11, 3, 1, 2, 30, 40),
+        ("d2", None, 1, 1, 0, 8, 8)]
+    pairs = demo.join(links.where("stat_date = '20171220'")
+                      .select(F.trim(F.col("imei"), F.lit(" \t")).alias("imei"), "uid"), on="imei")
+    assert profile.agg(F.sum("profile_rows")).first()[0] == pairs.count()
+
+
+def test_device_profile_joins_one_row_per_device(spark, small_dir):
+    plan = _plan(jobs.device_profile_join(spark, small_dir))
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    profile = jobs.device_profile_join(spark, small_dir)
+    links = jobs.device_uid(spark, small_dir).where(F.col("stat_date") == jobs.RUN_DATE)
+    assert profile.count() <= links.count()
