@@ -7,14 +7,15 @@ side, so a day of any size costs one small shuffle.
 Heavy hitters use a partition-local candidate pass: a value that holds at
 least a share ``s`` of all rows holds at least ``s`` of the rows of some
 partition, so each partition reports only the values above ``s`` of its own
-rows (at most ``1/s`` of them), and the candidates are then counted exactly.
+rows (at most ``1/s`` of them, found with a bounded Misra-Gries summary), and
+the candidates are then counted exactly.
 No value misses, no row is sampled, and the large shuffle of a full
 ``groupBy`` on a high-cardinality column is avoided.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+import math
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -45,15 +46,32 @@ def approx_quantiles_by(df: DataFrame, group_by: Sequence[str], column: str,
 
 
 def _local_heavy(column: str, min_share: float):
+    """Per-partition candidates from a Misra-Gries summary of ``ceil(1/min_share)`` counters.
+
+    Each Arrow batch is counted with ``value_counts`` and merged into the
+    summary; when it holds more than ``k`` values, the ``(k+1)``-th largest
+    count is subtracted from all and non-positive ones drop (the merge rule of
+    mergeable summaries). The total subtracted, ``D``, is at most ``rows/(k+1)``
+    and bounds how far each kept count lies below the true count, so a value
+    with at least ``min_share`` of the partition's rows is always kept. Memory
+    stays at ``k`` counters plus one batch, whatever the partition's
+    cardinality.
+    """
+    k = math.ceil(1.0 / min_share)
+
     def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
+        summary = pd.Series(dtype="int64")
         rows = 0
+        dropped = 0
         for batch in batches:
             values = batch[column]
             rows += len(values)
-            counts.update(values.dropna().value_counts().to_dict())
-        floor = min_share * rows
-        heavy = [value for value, n in counts.items() if n >= floor]
+            summary = summary.add(values.dropna().value_counts(), fill_value=0)
+            if len(summary) > k:
+                cut = summary.nlargest(k + 1).iloc[-1]
+                summary = summary[summary > cut] - cut
+                dropped += int(cut)
+        heavy = summary[summary + dropped >= min_share * rows].index.tolist()
         yield pd.DataFrame({
             column: pd.Series(heavy + [None], dtype="object"),
             "_rows": pd.Series([0] * len(heavy) + [rows], dtype="int64"),
