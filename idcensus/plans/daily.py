@@ -331,7 +331,7 @@ def scheduled_runs(spark: SparkSession, requests: DataFrame, cert: DataFrame, kn
     try:
         funnel = funnel_counts(flag_new_devices(decoded, known), group_by=("stat_date", "age_year"),
                                lo=lo, hi=hi, new_label_flag="_new_device")
-        kept =spark.createDataFrame(sorted(final_year.items()), "stat_date string, age_year int")
+        kept = spark.createDataFrame(sorted(final_year.items()), "stat_date string, age_year int")
         demo = filter_age_band(valid_rows(decoded), lo, hi).join(
             kept, on=["stat_date", "age_year"], how="left_semi")
         overwrite_days(demo.select(*[f.name for f in DEMOGRAPHICS.fields], "stat_date"),
