@@ -223,6 +223,16 @@ def device_account_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.device_account_fanout(device_uid(spark, data_dir), RUN_DATE)
 
 
+def age_band_share_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid demographics of every day per age band, with each band's share of the day."""
+    return reports.age_band_share_by_day(reports.all_day_demographics(cert_info(spark, data_dir)))
+
+
+def device_sex_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a device's derived sex differs from its previous snapshot day."""
+    return reports.device_sex_changes(reports.all_day_demographics(cert_info(spark, data_dir)))
+
+
 def late_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late and time-less certification rows per day."""
     return reports.late_rows_by_day(cert_info(spark, data_dir))

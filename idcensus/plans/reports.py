@@ -9,7 +9,7 @@ keys join pre-aggregated counts rather than emitting every pair.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from idcensus.functions.dates import day_start
@@ -33,6 +33,18 @@ from idcensus.sources.tables import filter_digit_prefix, filter_snapshot
 CERT_COLUMNS = ("imei", "user_id", "first_id_number", "second_id_number", "stat_date",
                 "update_time")
 
+# Age bands of the band-share report: label, lowest and highest age (inclusive).
+# Together they cover the demographics age range 7 to 76.
+AGE_BANDS = (
+    ("7-17", 7, 17),
+    ("18-24", 18, 24),
+    ("25-34", 25, 34),
+    ("35-44", 35, 44),
+    ("45-54", 45, 54),
+    ("55-64", 55, 64),
+    ("65-76", 65, 76),
+)
+
 
 def decode_all_records(cert: DataFrame, age_year: int = 2017) -> DataFrame:
     """Every digit-filtered record of every day, decoded without deduplication.
@@ -115,6 +127,57 @@ def reject_share_by_day(cert: DataFrame) -> DataFrame:
         (F.col("row_count") / F.col("unique_count")).alias("share"))
 
 
+def age_band(age: Column) -> Column:
+    """Label of the ``AGE_BANDS`` entry holding ``age``; null outside every band."""
+    label = None
+    for name, lo, hi in AGE_BANDS:
+        test = age.between(lo, hi)
+        label = F.when(test, F.lit(name)) if label is None else label.when(test, F.lit(name))
+    return label
+
+
+def age_band_share_by_day(demographics_by_day: DataFrame) -> DataFrame:
+    """Valid demographics per day and age band, with the band's share of the day.
+
+    A sudden shift between bands usually means a new certification channel
+    (a school or pension programme, say) or a change upstream. Counts are
+    aggregated per (day, band) first; the day totals come from a window over
+    those few rows per day.
+    """
+    per_band = demographics_by_day.groupBy(
+        "stat_date", age_band(F.col("age")).alias("age_band")).agg(
+        F.count(F.lit(1)).alias("row_count"))
+    day = Window.partitionBy("stat_date")
+    totals = per_band.withColumn("day_count", F.sum("row_count").over(day).cast("bigint"))
+    return totals.select("stat_date", "age_band", "row_count", "day_count",
+                         (F.col("row_count") / F.col("day_count")).alias("share"))
+
+
+def device_sex_changes(demographics_by_day: DataFrame) -> DataFrame:
+    """Days on which the sex derived for a device differs from its previous day.
+
+    A device's sex on a day is ``male`` or ``female`` when all its valid
+    identities that day agree and ``mixed`` otherwise. A change usually means
+    the device changed hands, and its label should not go to training
+    unchecked. Rows are first reduced to one per (device, day), so the window
+    per device holds at most one row per snapshot day, however many records
+    a default device id carries.
+    """
+    per_day = demographics_by_day.groupBy("imei", "stat_date").agg(
+        F.count_if(F.col("gender") == MALE).alias("_m"),
+        F.count_if(F.col("gender") == FEMALE).alias("_f"),
+    )
+    sex = (F.when((F.col("_m") > 0) & (F.col("_f") > 0), F.lit("mixed"))
+           .when(F.col("_m") > 0, F.lit(MALE)).otherwise(F.lit(FEMALE)))
+    order = Window.partitionBy("imei").orderBy("stat_date")
+    days = per_day.select("imei", "stat_date", sex.alias("sex"))
+    days = days.select("imei", "stat_date", "sex",
+                       F.lag("stat_date").over(order).alias("previous_date"),
+                       F.lag("sex").over(order).alias("previous_sex"))
+    changed = days.where(F.col("previous_sex").isNotNull() & (F.col("previous_sex") != F.col("sex")))
+    return changed.select("imei", "previous_date", "stat_date", "previous_sex", "sex")
+
+
 def age_gender_distribution(demographics: DataFrame) -> DataFrame:
     """Rows per (age, gender)."""
     return demographics.groupBy("age", "gender").agg(F.count(F.lit(1)).alias("row_count"))

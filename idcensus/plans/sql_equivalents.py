@@ -332,6 +332,49 @@ WITH {_decoded('', _DAY_YEAR)}
 SELECT {_DEMO_COLS}, stat_date FROM decoded WHERE {_VALID}
 """
 
+AGE_BAND_SHARE_BY_DAY_SQL = f"""
+WITH {_decoded('', _DAY_YEAR)},
+banded AS (
+  SELECT stat_date,
+         CASE WHEN age BETWEEN 7 AND 17 THEN '7-17'
+              WHEN age BETWEEN 18 AND 24 THEN '18-24'
+              WHEN age BETWEEN 25 AND 34 THEN '25-34'
+              WHEN age BETWEEN 35 AND 44 THEN '35-44'
+              WHEN age BETWEEN 45 AND 54 THEN '45-54'
+              WHEN age BETWEEN 55 AND 64 THEN '55-64'
+              WHEN age BETWEEN 65 AND 76 THEN '65-76' END AS age_band
+  FROM decoded WHERE {_VALID}
+),
+counted AS (
+  SELECT stat_date, age_band, count(*) AS row_count FROM banded GROUP BY stat_date, age_band
+)
+SELECT stat_date, age_band, row_count,
+       CAST(sum(row_count) OVER (PARTITION BY stat_date) AS BIGINT) AS day_count,
+       CAST(row_count AS DOUBLE) / sum(row_count) OVER (PARTITION BY stat_date) AS share
+FROM counted
+"""
+
+DEVICE_SEX_CHANGES_SQL = f"""
+WITH {_decoded('', _DAY_YEAR)},
+per_day AS (
+  SELECT imei, stat_date,
+         CASE WHEN count(*) FILTER (WHERE gender = 'male') > 0
+                   AND count(*) FILTER (WHERE gender = 'female') > 0 THEN 'mixed'
+              WHEN count(*) FILTER (WHERE gender = 'male') > 0 THEN 'male'
+              ELSE 'female' END AS sex
+  FROM decoded WHERE {_VALID}
+  GROUP BY imei, stat_date
+),
+ordered AS (
+  SELECT imei, stat_date, sex,
+         lag(stat_date) OVER (PARTITION BY imei ORDER BY stat_date) AS previous_date,
+         lag(sex) OVER (PARTITION BY imei ORDER BY stat_date) AS previous_sex
+  FROM per_day
+)
+SELECT imei, previous_date, stat_date, previous_sex, sex
+FROM ordered WHERE previous_sex IS NOT NULL AND previous_sex <> sex
+"""
+
 STREAM_QUARANTINE_SQL = f"""
 WITH {_decoded('', _DAY_YEAR)}
 SELECT raw_imei AS imei, raw_user_id AS user_id, raw_first_id_number AS first_id_number,
@@ -564,6 +607,8 @@ EQUIVALENT_SQL: dict[str, str] = {
     "late_rows_by_day": LATE_ROWS_BY_DAY_SQL,
     "duplicate_rows_by_day": DUPLICATE_ROWS_BY_DAY_SQL,
     "device_profile_join": DEVICE_PROFILE_JOIN_SQL,
+    "age_band_share_by_day": AGE_BAND_SHARE_BY_DAY_SQL,
+    "device_sex_changes": DEVICE_SEX_CHANGES_SQL,
     "scan_cert_snapshot": SCAN_CERT_SNAPSHOT_SQL,
     "scan_cert_history": SCAN_CERT_HISTORY_SQL,
     "scan_device_snapshot": SCAN_DEVICE_SNAPSHOT_SQL,

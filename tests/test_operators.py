@@ -14,6 +14,7 @@ from idcensus.operators.transforms import (
     filter_age_band,
     filter_gender,
 )
+from idcensus.plans import reports
 from idcensus.schemas import NEW_LABELS
 from idcensus.sources.tables import filter_snapshot, scan_known_labels
 
@@ -101,3 +102,27 @@ def test_known_labels_are_read_by_position(spark):
     out = scan_known_labels(spark, df)
     assert out.columns == ["imei", "sex"]
     assert frame_rows(out) == [(" d1", 1), ("d2", None)]
+
+
+def test_age_bands_cover_the_demographics_range_without_overlap(spark):
+    ages = spark.createDataFrame([(a,) for a in range(5, 80)], "age int")
+    labelled = ages.select("age", reports.age_band(F.col("age")).alias("band")).collect()
+    for r in labelled:
+        inside = [name for name, lo, hi in reports.AGE_BANDS if lo <= r["age"] <= hi]
+        assert ([r["band"]] if r["band"] else []) == inside
+        assert (r["band"] is not None) == (7 <= r["age"] <= 76)
+
+
+def test_device_sex_changes_on_hand_made_days(spark):
+    # Made-up devices: d1 turns mixed then female, d2 never changes, d3 skips a day.
+    rows = [
+        ("d1", "20171201", "male"), ("d1", "20171202", "male"), ("d1", "20171202", "female"),
+        ("d1", "20171203", "female"), ("d2", "20171201", "female"), ("d2", "20171203", "female"),
+        ("d3", "20171201", "male"), ("d3", "20171205", "female"), ("d3", "20171205", "female"),
+    ]
+    df = spark.createDataFrame(rows, "imei string, stat_date string, gender string")
+    assert frame_rows(reports.device_sex_changes(df)) == [
+        ("d1", "20171201", "20171202", "male", "mixed"),
+        ("d1", "20171202", "20171203", "mixed", "female"),
+        ("d3", "20171201", "20171205", "male", "female"),
+    ]
