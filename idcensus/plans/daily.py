@@ -232,15 +232,18 @@ def _count_table(spark: SparkSession, target: str) -> int:
 
 
 def backfill_demographics(spark: SparkSession, cert: DataFrame, target: str,
-                          days: list[str] | None = None, days_per_job: int | None = None,
+                          days: list[str] | None = None, days_per_job: int = 31,
                           ledger: str | None = None, lo: int = AGE_LO,
                           hi: int = AGE_HI) -> DataFrame:
     """Rebuild one demographics partition per snapshot day, restartably.
 
-    Days are processed in groups of ``days_per_job`` (all at once by default);
-    each group is one job that deduplicates every day in the same shuffle and
-    replaces exactly the partitions of its days (dynamic overwrite), so days
-    outside ``cert`` stay untouched. A day whose result is empty is emptied
+    Days are processed in groups of ``days_per_job`` (a month by default), so
+    the data persisted between the funnel and the write, the files written per
+    job (write tasks times days) and the work redone after a stop all stay
+    bounded however long the history is. Each group is one job that
+    deduplicates every day in the same shuffle and replaces exactly the
+    partitions of its days (dynamic overwrite), so days outside ``cert`` stay
+    untouched. A day whose result is empty is emptied
     explicitly. With ``ledger`` (a folder), finished groups are recorded there
     after they commit and skipped when the backfill is started again; without
     it a rerun simply redoes every day, ending with the same rows.
@@ -252,7 +255,7 @@ def backfill_demographics(spark: SparkSession, cert: DataFrame, target: str,
     if ledger is not None:
         done = _ledger_days(spark, ledger)
     todo = [d for d in days if d not in done]
-    size = days_per_job or max(len(todo), 1)
+    size = max(days_per_job, 1)
     funnels = []
     for start in range(0, len(todo), size):
         group = todo[start:start + size]
