@@ -81,6 +81,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node_col: str = "no
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
+    # Checkpoint the raw edges first: a round reads its input in several
+    # branches, which would otherwise each rebuild the edges from the scans.
     current = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
     current = current.checkpoint()
     for _ in range(max_rounds):
