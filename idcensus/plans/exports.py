@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
-from idcensus.sources.sinks import partition_path, read_hive_text, with_day, write_hive_text
+from idcensus.sources.sinks import partition_path, read_hive_text, write_hive_text
 
 
 def export_demographics_text(demographics: DataFrame, root: str, stat_date: str) -> str:
