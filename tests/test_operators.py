@@ -54,6 +54,7 @@ def test_anti_join_keeps_duplicates_and_ignores_null_and_padded_keys(spark):
 
 
 def test_attach_devices_fans_out_per_device_row(spark):
+    # Made-up identity numbers, accounts and devices.
     certs = spark.createDataFrame(
         [(1, "910000200001", "1"), (2, "910000200002", "2"), (None, "910000200003", "3")],
         "user_id bigint, first_id_number string, second_id_number string")
