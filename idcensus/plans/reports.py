@@ -17,6 +17,7 @@ from idcensus.functions.identity import FEMALE, MALE, decode_sex
 from idcensus.functions.text import clean_text
 from idcensus.operators.metrics import funnel_counts, gender_counts
 from idcensus.operators.transforms import (
+    conform_output,
     decode_identities,
     filter_age_band,
     flag_new_devices,
@@ -27,7 +28,7 @@ from idcensus.operators.transforms import (
 from idcensus.plans.daily import AGE_HI, AGE_LO, decode_snapshots, demographics_of
 from idcensus.schemas import DEMOGRAPHICS
 from idcensus.session import ensure_checkpoint_dir
-from idcensus.sources.sinks import overwrite_table, with_day
+from idcensus.sources.sinks import is_path, overwrite_table, with_day
 from idcensus.sources.tables import filter_digit_prefix, filter_snapshot
 
 CERT_COLUMNS = ("imei", "user_id", "first_id_number", "second_id_number", "stat_date",
@@ -298,21 +299,72 @@ def upsert_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
     return latest_per_identity(rows)
 
 
-def upsert_current_table(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
-    """Merge ``updates`` into the current table at ``target`` (a folder) and return it.
+IDENTITY = ("first_id_number", "second_id_number")
 
-    The merged rows are checkpointed to the session's shared folder before the
-    target is replaced, so the write never reads the files it overwrites.
-    Running the same merge again leaves the table unchanged.
+# Buckets of a current table kept in the catalog, hashed on the identity.
+CURRENT_TABLE_BUCKETS = 64
+
+
+def merge_into_current(current: DataFrame, updates: DataFrame,
+                       partitions: int | None = None) -> DataFrame:
+    """``upsert_current`` as a full outer join of the current table with the updates.
+
+    ``current`` holds one row per identity. The updates are first reduced to
+    their latest row per identity (a shuffle of the updates only); each
+    identity then keeps the update when its day is later, or equal with a
+    lower ``(uid, imei)``, and the current row otherwise. When ``current`` is
+    a table bucketed on the identity, the join reads it in place and only the
+    updates move: ``partitions`` (the bucket count) hashes the updates into the
+    table's buckets once, which also serves the latest-row step.
+    """
+    cols = current.columns
+    rows = updates.select(*cols)
+    if partitions:
+        rows = rows.repartition(partitions, *IDENTITY)
+    latest = latest_per_identity(rows)
+    c, u = current.alias("c"), latest.alias("u")
+    joined = c.join(u, on=[F.col(f"c.{k}") == F.col(f"u.{k}") for k in IDENTITY], how="full_outer")
+
+    def rank(side: str) -> Column:
+        return F.struct(F.col(f"{side}.uid").isNull(), F.col(f"{side}.uid"),
+                        F.col(f"{side}.imei").isNull(), F.col(f"{side}.imei"))
+
+    take_update = F.col("u.stat_date").isNotNull() & (
+        F.col("c.stat_date").isNull()
+        | (F.col("u.stat_date") > F.col("c.stat_date"))
+        | ((F.col("u.stat_date") == F.col("c.stat_date")) & (rank("u") < rank("c"))))
+    return joined.select(*[F.when(take_update, F.col(f"u.{name}")).otherwise(F.col(f"c.{name}"))
+                           .alias(name) for name in cols])
+
+
+def upsert_current_table(spark: SparkSession, target: str, updates: DataFrame,
+                         buckets: int = CURRENT_TABLE_BUCKETS) -> DataFrame:
+    """Merge ``updates`` into the current table at ``target`` and return it.
+
+    ``target`` is a folder or a catalog table. A catalog table is stored
+    bucketed and sorted on the identity, so each later merge joins it without
+    shuffling it. The merged rows are checkpointed to the session's shared
+    folder before the target is replaced, so the write never reads the files
+    it overwrites. Running the same merge again leaves the table unchanged.
     """
     ensure_checkpoint_dir(spark)
     schema = with_day(DEMOGRAPHICS)
+    rows = updates.select(*schema.fieldNames())
+    if not is_path(target):
+        if spark.catalog.tableExists(target):
+            current = spark.table(target).select(*schema.fieldNames())
+            merged = merge_into_current(current, rows, buckets)
+        else:
+            merged = latest_per_identity(rows)
+        (conform_output(merged.checkpoint(), schema).write.mode("overwrite")
+         .bucketBy(buckets, *IDENTITY).sortBy(*IDENTITY).saveAsTable(target))
+        return spark.table(target)
     try:
         current = spark.read.schema(schema).parquet(target)
         current.limit(1).count()
     except AnalysisException:
         current = None
-    merged = upsert_current(current, updates.select(*schema.fieldNames())).checkpoint()
+    merged = upsert_current(current, rows).checkpoint()
     overwrite_table(merged, target, schema)
     return spark.read.schema(schema).parquet(target)
 

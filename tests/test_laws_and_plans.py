@@ -130,3 +130,25 @@ def test_device_profile_joins_one_row_per_device(spark, small_dir):
     profile = jobs.device_profile_join(spark, small_dir)
     links = jobs.device_uid(spark, small_dir).where(F.col("stat_date") == jobs.RUN_DATE)
     assert profile.count() <= links.count()
+
+
+def test_catalog_current_table_merges_without_shuffling_it(spark, small_dir):
+    ensure_checkpoint_dir(spark)
+    rows = reports.all_day_demographics(jobs.cert_info(spark, small_dir))
+    rows = rows.select(*rows.columns).checkpoint()
+    days = sorted(r["stat_date"] for r in rows.select("stat_date").distinct().collect())
+    name = "idcensus_test_current"
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    try:
+        for day in days:
+            reports.upsert_current_table(spark, name, rows.where(F.col("stat_date") == day))
+        expected = frame_rows(reports.upsert_current(None, rows))
+        assert frame_rows(spark.table(name)) == expected
+        assert frame_rows(reports.upsert_current_table(spark, name, rows)) == expected
+        merge = reports.merge_into_current(spark.table(name), rows,
+                                           reports.CURRENT_TABLE_BUCKETS)
+        plan = _plan(merge)
+        assert plan.count("Exchange hashpartitioning") == 1
+        assert "SortMergeJoin" in plan
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
