@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import NumericType, StructType
 
 from idcensus.functions.identity import (
     MIN_FIRST_ID_LENGTH,
@@ -48,7 +48,8 @@ def dedup_identities(df: DataFrame, group_by: Sequence[str] = (),
     so reruns choose the same row. Keys compare as stored: ``2`` and ``02``
     differ, and a null second part is a pair of its own.
 
-    This is a ``groupBy`` with a ``min`` over a struct rather than a window:
+    This is a ``groupBy`` with a ``min`` (over a struct of the order columns,
+    or over the one order column when it is numeric) rather than a window:
     the partial aggregate runs before the shuffle, so a hot identity shared by
     a third of all rows is reduced to one row per map task and never lands
     whole in a single reducer. ``group_by`` adds keys (such as ``stat_date``)
@@ -57,11 +58,19 @@ def dedup_identities(df: DataFrame, group_by: Sequence[str] = (),
     """
     order_by = [c for c in order_by if c in df.columns]
     keys = [*group_by, *IDENTITY_KEYS]
-    aggs = [F.min(survivor_key(*order_by)).alias("_survivor")]
+    single_numeric = (len(order_by) == 1
+                      and isinstance(df.schema[order_by[0]].dataType, NumericType))
+    if single_numeric:
+        # min() skips nulls and is null only when every value is: the lowest
+        # value, nulls last, in a fixed-width buffer that hash-aggregates.
+        aggs = [F.min(order_by[0]).alias(order_by[0])]
+        survivor_cols = [F.col(order_by[0])]
+    else:
+        aggs = [F.min(survivor_key(*order_by)).alias("_survivor")]
+        survivor_cols = [F.col(f"_survivor.{c}").alias(c) for c in order_by]
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     out = df.groupBy(*keys).agg(*aggs)
-    survivor_cols = [F.col(f"_survivor.{c}").alias(c) for c in order_by]
     extra = [count_as] if count_as else []
     passthrough = [c for c in df.columns if c in keys]
     return out.select(*survivor_cols, *passthrough, *extra)
