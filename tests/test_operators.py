@@ -127,3 +127,15 @@ def test_device_sex_changes_on_hand_made_days(spark):
         ("d1", "20171202", "20171203", "mixed", "female"),
         ("d3", "20171201", "20171205", "male", "female"),
     ]
+
+
+def test_dedup_on_one_numeric_column_keeps_lowest_nulls_last(spark):
+    # Made-up identity numbers and accounts.
+    rows = [(None, "910000200001", "2"), (7, "910000200001", "2"), (3, "910000200001", "2"),
+            (None, "910000200002", "1"), (None, "910000200002", "1")]
+    df = spark.createDataFrame(rows, "user_id bigint, first_id_number string, "
+                                     "second_id_number string")
+    out = dedup_identities(df, order_by=("user_id",))
+    assert out.columns == ["user_id", "first_id_number", "second_id_number"]
+    assert frame_rows(out) == [(3, "910000200001", "2"), (None, "910000200002", "1")]
+    assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
