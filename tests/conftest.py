@@ -22,7 +22,7 @@ def spark() -> SparkSession:
     session.sparkContext.setLogLevel("ERROR")
     if not (session.conf.get("spark.checkpoint.dir", None)
             or session.sparkContext.getCheckpointDir()):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="idcensus-tests-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="idcensus-tests-"))
     yield session
 
 
