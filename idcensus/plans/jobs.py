@@ -192,6 +192,11 @@ def multi_account_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.multi_account_identities(cert_info(spark, data_dir))
 
 
+def multi_identity_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that certified at least two identities, all days."""
+    return reports.multi_identity_accounts(cert_info(spark, data_dir))
+
+
 def known_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training-set devices labelled both male and female."""
     return reports.known_label_conflicts(known_labels(spark, data_dir))

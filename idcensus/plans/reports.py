@@ -216,6 +216,25 @@ def multi_account_identities(cert: DataFrame) -> DataFrame:
     return out.where(F.col("account_count") >= 2)
 
 
+def multi_identity_accounts(cert: DataFrame) -> DataFrame:
+    """Accounts that certified at least two decoded identities, all days.
+
+    An account holding several people's identities is shared or resold, so
+    its devices' derived labels are doubtful. Two distinct counts plan as an
+    expand over (account, value) before the first shuffle, so an account
+    carrying a third of all rows is spread by value and then reduced to one
+    partial row per task before the second shuffle.
+    """
+    decoded = valid_rows(decode_all_records(cert))
+    out = decoded.groupBy("uid").agg(
+        F.count_distinct("first_id_number", "second_id_number").alias("identity_count"),
+        F.count_distinct("imei").alias("device_count"),
+        F.min("stat_date").alias("first_day"),
+        F.max("stat_date").alias("last_day"),
+    )
+    return out.where(F.col("identity_count") >= 2)
+
+
 def known_label_conflicts(known: DataFrame) -> DataFrame:
     """Training-set devices labelled both 0 and 1."""
     out = known.where(F.col("imei").isNotNull()).groupBy("imei").agg(

@@ -419,6 +419,16 @@ GROUP BY first_id_number, second_id_number
 HAVING count(DISTINCT uid) >= 2
 """
 
+MULTI_IDENTITY_ACCOUNTS_SQL = f"""
+WITH {_decoded('', '2017', dedup=False)}
+SELECT uid, count(DISTINCT (first_id_number, second_id_number)) AS identity_count,
+       count(DISTINCT imei) AS device_count, min(stat_date) AS first_day,
+       max(stat_date) AS last_day
+FROM decoded WHERE reject_reason IS NULL
+GROUP BY uid
+HAVING count(DISTINCT (first_id_number, second_id_number)) >= 2
+"""
+
 KNOWN_LABEL_CONFLICTS_SQL = """
 SELECT imei, count(*) AS row_count, count(*) FILTER (WHERE sex = 1) AS male_rows,
        count(*) FILTER (WHERE sex = 0) AS female_rows
@@ -597,6 +607,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "birth_year_distribution": BIRTH_YEAR_DISTRIBUTION_SQL,
     "shared_devices": SHARED_DEVICES_SQL,
     "multi_account_identities": MULTI_ACCOUNT_IDENTITIES_SQL,
+    "multi_identity_accounts": MULTI_IDENTITY_ACCOUNTS_SQL,
     "known_label_conflicts": KNOWN_LABEL_CONFLICTS_SQL,
     "label_agreement": LABEL_AGREEMENT_SQL,
     "new_label_conflicts": NEW_LABEL_CONFLICTS_SQL,

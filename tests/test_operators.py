@@ -139,3 +139,24 @@ def test_dedup_on_one_numeric_column_keeps_lowest_nulls_last(spark):
     assert out.columns == ["user_id", "first_id_number", "second_id_number"]
     assert frame_rows(out) == [(3, "910000200001", "2"), (None, "910000200002", "1")]
     assert "SortAggregate" not in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_multi_identity_accounts_counts_decoded_identities(spark):
+    # Made-up identity numbers, accounts and devices. Account 1 holds two
+    # people (a copy of the first padded on the right decodes to the same one);
+    # account 2 repeats one person; account 3 has one person plus a record
+    # whose second part is not a number; for account 4, "01" and "1" decode
+    # to the same identity.
+    first_a, first_b, first_c = "11010119900101123", "11010119851231456", "11010120000229789"
+    rows = [
+        ("d1", 1, first_a, "4", "20171201"), ("d2", 1, f"{first_a} ", "4", "20171202"),
+        ("d1", 1, first_b, "3", "20171203"),
+        ("d3", 2, first_a, "4", "20171201"), ("d3", 2, first_a, "4", "20171202"),
+        ("d4", 3, first_b, "3", "20171201"), ("d4", 3, first_c, "X", "20171202"),
+        ("d5", 4, first_c, "1", "20171201"), ("d6", 4, first_c, "01", "20171205"),
+        (None, 5, first_a, "4", "20171201"), ("d7", 5, first_b, "3", "20171201"),
+    ]
+    df = spark.createDataFrame(rows, RAW + ", stat_date string")
+    out = reports.multi_identity_accounts(df)
+    assert out.columns == ["uid", "identity_count", "device_count", "first_day", "last_day"]
+    assert frame_rows(out) == [(1, 2, 2, "20171201", "20171203")]
