@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +13,9 @@ from pyspark.sql import functions as F
 # form feed and carriage return.
 WORD_SEPARATORS = r"[\x20\x09-\x0D]+"
 
+# Characters of text that array code works on at once.
+STRETCH_CHARS = 4 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One Parquet table of a data folder."""
@@ -31,3 +38,13 @@ def lower_words(text: str | None) -> list[bytes]:
     ``WORD_SEPARATORS``.
     """
     return text.encode().lower().split() if text else []
+
+
+def stretches(texts: pd.Series) -> Iterator[slice]:
+    """Runs of texts with about ``STRETCH_CHARS`` characters together, or one longer text."""
+    ends = texts.str.len().fillna(0).cumsum().to_numpy()
+    at = 0
+    while at < len(ends):
+        stop = max(int(np.searchsorted(ends, (ends[at - 1] if at else 0) + STRETCH_CHARS, "right")), at + 1)
+        yield slice(at, stop)
+        at = stop

@@ -14,7 +14,18 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from idcensus.llm import sharding, simhash, token_counts, token_store
+from idcensus.llm import (
+    decontaminate,
+    language,
+    lm_scoring,
+    pieces,
+    quality_classifier,
+    quality_rules,
+    sharding,
+    simhash,
+    token_counts,
+    token_store,
+)
 from idcensus.llm.corpus import read_table
 from idcensus.session import work_path
 
@@ -55,3 +66,36 @@ def token_counts_by_document(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document and whether it exceeds 4096 tokens."""
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     return token_counts.count_tokens(read_table(spark, data_dir, "documents"), model)
+
+
+def piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids and the checksum of the text decoded from them."""
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    rows = pieces.decode(pieces.encode(read_table(spark, data_dir, "documents"), model), model)
+    return rows.select("doc_id", "ids", F.size("ids").alias("n_pieces"), F.crc32("text").alias("text_crc32"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of each document."""
+    return language.identify(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain benchmark items, also paraphrased."""
+    return decontaminate.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log probability of each document under a bigram model of the corpus."""
+    return lm_scoring.score(read_table(spark, data_dir, "documents"))
+
+
+def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality signals of each document and whether the rules keep it."""
+    return quality_rules.judge(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality; 0.3 and more counts as good."""
+    scored = quality_classifier.score(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
