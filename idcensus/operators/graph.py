@@ -45,7 +45,11 @@ def _large_star(edges: DataFrame) -> DataFrame:
     mins = both.groupBy("src").agg(F.min("dst").alias("_m"))
     mins = mins.select("src", F.least(F.col("src"), F.col("_m")).alias("_m"))
     larger = both.where(F.col("dst") > F.col("src"))
-    out = larger.join(mins, on="src").select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
+    mins = mins.withColumnRenamed("src", "_src")
+    # Null-safe so that both sides are shuffled for the join and Spark can split
+    # the partition of a root with very many neighbours.
+    joined = larger.join(mins, larger["src"].eqNullSafe(mins["_src"]))
+    out = joined.select(F.col("dst").alias("src"), F.col("_m").alias("dst"))
     return out.distinct()
 
 

@@ -4,29 +4,18 @@ Distinct counts use HyperLogLog++ and quantiles the Greenwald-Khanna summary
 behind ``percentile_approx``; both are mergeable sketches, combined on the map
 side, so a day of any size costs one small shuffle.
 
-Heavy hitters use a partition-local candidate pass: a value that holds at
-least a share ``s`` of all rows holds at least ``s`` of the rows of some
-partition, so each partition reports only the values above ``s`` of its own
-rows (at most ``1/s`` of them, found with a bounded Misra-Gries summary), and
-the candidates are then counted exactly.
-No value misses, no row is sampled, and the large shuffle of a full
-``groupBy`` on a high-cardinality column is avoided.
+Heavy hitters come from ``approx_top_k``, a mergeable summary of bounded size
+that is filled in one scan inside the JVM.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcensus.session import ensure_checkpoint_dir
-
-# Largest candidate set joined as a broadcast; beyond it the join shuffles.
-BROADCAST_CANDIDATE_LIMIT = 100_000
-
 
 def approx_distinct_by(df: DataFrame, group_by: Sequence[str], values: dict[str, Column],
                        rsd: float = 0.02) -> DataFrame:
@@ -45,56 +34,17 @@ def approx_quantiles_by(df: DataFrame, group_by: Sequence[str], column: str,
     return out.select(*group_by, *cols)
 
 
-def _local_heavy(column: str, min_share: float):
-    """Per-partition candidates from a Misra-Gries summary of ``ceil(1/min_share)`` counters.
-
-    Each Arrow batch is counted with ``value_counts`` and merged into the
-    summary; when it holds more than ``k`` values, the ``(k+1)``-th largest
-    count is subtracted from all and non-positive ones drop (the merge rule of
-    mergeable summaries). The total subtracted, ``D``, is at most ``rows/(k+1)``
-    and bounds how far each kept count lies below the true count, so a value
-    with at least ``min_share`` of the partition's rows is always kept. Memory
-    stays at ``k`` counters plus one batch, whatever the partition's
-    cardinality.
-    """
-    k = math.ceil(1.0 / min_share)
-
-    def emit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        dropped = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            summary = summary.add(values.dropna().value_counts(), fill_value=0)
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-                dropped += int(cut)
-        heavy = summary[summary + dropped >= min_share * rows].index.tolist()
-        yield pd.DataFrame({
-            column: pd.Series(heavy + [None], dtype="object"),
-            "_rows": pd.Series([0] * len(heavy) + [rows], dtype="int64"),
-        })
-    return emit
-
-
 def heavy_hitters(df: DataFrame, column: str, min_share: float = 0.01,
                   count_name: str = "row_count") -> DataFrame:
-    """Values of ``column`` holding at least ``min_share`` of all rows, with exact counts.
+    """Values of ``column`` that hold at least ``min_share`` of all rows, with their counts.
 
-    Nulls are never reported but count among all rows. The first pass emits,
-    per partition, its candidates and its row count (one small checkpointed
-    frame); the second counts only the rows of candidate values.
+    Nulls are never reported but count among all rows. The summary tracks forty
+    times as many values as can reach the share, so a count is off by a small
+    part of the share at most.
     """
-    values = df.select(column)
-    schema = f"`{column}` {values.schema[column].dataType.simpleString()}, _rows bigint"
-    ensure_checkpoint_dir(df.sparkSession)
-    local = values.mapInPandas(_local_heavy(column, min_share), schema).checkpoint()
-    total = local.agg(F.sum("_rows")).first()[0] or 0
-    candidates = local.where(F.col(column).isNotNull()).select(column).distinct()
-    n_candidates = candidates.count()
-    side = F.broadcast(candidates) if n_candidates <= BROADCAST_CANDIDATE_LIMIT else candidates
-    hits = values.join(side, on=column, how="left_semi")
-    counted = hits.groupBy(column).agg(F.count(F.lit(1)).alias(count_name))
-    return counted.where(F.col(count_name) >= F.lit(min_share * total))
+    places = math.ceil(1 / min_share)
+    found = df.agg(F.count(F.lit(1)).alias("_total"),
+                   F.expr(f"approx_top_k(`{column}`, {places}, {places * 40})").alias("_top"))
+    rows = found.select("_total", F.explode("_top").alias("_t")).where(F.col("_t.item").isNotNull())
+    return rows.where(F.col("_t.count") >= F.lit(min_share) * F.col("_total")).select(
+        F.col("_t.item").alias(column), F.col("_t.count").alias(count_name))

@@ -158,13 +158,21 @@ def conform_output(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def known_device_keys(known: DataFrame) -> DataFrame:
-    """Distinct non-null device keys of the training set, untrimmed.
+def known_devices(known: DataFrame) -> DataFrame:
+    """Non-null device keys of the training set, untrimmed and with repeats."""
+    return known.select("imei").where(F.col("imei").isNotNull())
 
-    The distinct pre-aggregates before the shuffle and leaves the keys
-    hash-partitioned on ``imei``, which the anti-join then reuses.
+
+def join_by_device(rows: DataFrame, per_device: DataFrame, how: str) -> DataFrame:
+    """Join rows to an aggregate with one row per ``imei``, whose columns follow.
+
+    Rows without a device match nothing. An aggregate is already partitioned by
+    its key, and a plain join would reuse that; Spark can split the partition of
+    a hot device only if both sides are shuffled for the join. The null-safe
+    condition makes it do so.
     """
-    return known.select("imei").where(F.col("imei").isNotNull()).distinct()
+    right = per_device.where(F.col("imei").isNotNull()).withColumnRenamed("imei", "_device")
+    return rows.join(right, rows["imei"].eqNullSafe(right["_device"]), how).drop("_device")
 
 
 def flag_new_devices(decoded: DataFrame, known: DataFrame, flag: str = "_new_device") -> DataFrame:
@@ -173,8 +181,8 @@ def flag_new_devices(decoded: DataFrame, known: DataFrame, flag: str = "_new_dev
     A left join to the distinct known keys, so the row count is unchanged and
     the flag can be counted in the same aggregate as everything else.
     """
-    keys = known_device_keys(known).withColumn("_known", F.lit(True))
-    flagged = decoded.join(keys, on="imei", how="left")
+    keys = known_devices(known).distinct().withColumn("_known", F.lit(True))
+    flagged = join_by_device(decoded, keys, "left")
     return flagged.withColumn(flag, F.col("_known").isNull()).drop("_known")
 
 
@@ -184,10 +192,11 @@ def exclude_known_devices(labels: DataFrame, known: DataFrame) -> DataFrame:
     A left anti equi-join: label values on either side are ignored, a null key
     on the right removes nothing, and duplicates on the left all stay. No
     broadcast is forced, because the training set grows with the data; AQE
-    turns it into a broadcast at run time when the key side is small and
-    splits a skewed left key (such as a default device id) otherwise.
+    turns it into a broadcast at run time when the key side is small. The keys
+    are not made distinct: an aggregated side would keep its partitioning, and
+    Spark could not split the partition of a default device id.
     """
-    return labels.join(known_device_keys(known), on="imei", how="left_anti")
+    return labels.join(known_devices(known), on="imei", how="left_anti")
 
 
 def to_new_labels(demographics: DataFrame, known: DataFrame,

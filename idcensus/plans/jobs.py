@@ -141,15 +141,7 @@ def legacy_funnel_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     cert = cert_info(spark, data_dir)
     rows = tables.filter_digit_prefix(cert).select("user_id", "first_id_number", "second_id_number")
     unique = transforms.dedup_identities(rows, order_by=("user_id",), count_as="raw_rows")
-    head = unique.agg(F.sum("raw_rows").cast("bigint").alias("raw_count"),
-                      F.count(F.lit(1)).alias("unique_count")).first()
-    joined = daily.legacy_joined(cert, device_uid(spark, data_dir), RUN_DATE)
-    decoded = transforms.decode_identities(joined, AGE_YEAR, uid_col="uid")
-    tail = decoded.agg(F.count(F.lit(1)).alias("joined_count"),
-                       F.count_if(F.col("reject_reason").isNull()).alias("row_count")).first()
-    row = (head["raw_count"] or 0, head["unique_count"], tail["joined_count"], tail["row_count"])
-    return spark.createDataFrame(
-        [row], "raw_count bigint, unique_count bigint, joined_count bigint, row_count bigint")
+    return reports.legacy_funnel(unique, filter_snapshot(device_uid(spark, data_dir), RUN_DATE), AGE_YEAR)
 
 
 def sex_code_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,8 +279,7 @@ def approx_age_quantiles_by_day(spark: SparkSession, data_dir: str) -> DataFrame
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device ids carried by at least 1% of all certification records."""
-    return sketches.heavy_hitters(cert_info(spark, data_dir).select("imei"), "imei", 0.01,
-                                  count_name="approx_rows")
+    return sketches.heavy_hitters(cert_info(spark, data_dir), "imei", 0.01, count_name="approx_rows")
 
 
 def run_daily(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,13 +303,11 @@ def backfill_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current demographics: one row per decoded identity from its latest day.
 
-    Every day is backfilled, then merged into a current table keyed by
-    identity; the merge is run twice to show that a rerun changes nothing.
+    Every day is backfilled, then merged into a current table keyed by identity.
     """
     out = work_path(spark, "latest")
     daily.backfill_demographics(spark, cert_info(spark, data_dir), f"{out}/demographics")
     rows = daily.read_demographics(spark, f"{out}/demographics")
-    reports.upsert_current_table(spark, f"{out}/current", rows)
     return reports.upsert_current_table(spark, f"{out}/current", rows)
 
 

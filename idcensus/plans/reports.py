@@ -8,7 +8,6 @@ keys join pre-aggregated counts rather than emitting every pair.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,14 +20,13 @@ from idcensus.operators.transforms import (
     decode_identities,
     filter_age_band,
     flag_new_devices,
-    known_device_keys,
+    join_by_device,
     to_new_labels,
     valid_rows,
 )
 from idcensus.plans.daily import AGE_HI, AGE_LO, decode_snapshots, demographics_of
 from idcensus.schemas import DEMOGRAPHICS
-from idcensus.session import ensure_checkpoint_dir
-from idcensus.sources.sinks import is_path, overwrite_table, with_day
+from idcensus.sources.sinks import overwrite_table, with_day
 from idcensus.sources.tables import filter_digit_prefix, filter_snapshot
 
 CERT_COLUMNS = ("imei", "user_id", "first_id_number", "second_id_number", "stat_date",
@@ -76,11 +74,10 @@ def label_coverage(demographics: DataFrame, known: DataFrame) -> DataFrame:
     A left join to the distinct known keys flags each row without changing
     the row count.
     """
-    keys = known_device_keys(known).withColumn("_known", F.lit(True))
-    flagged = demographics.select("imei").join(keys, on="imei", how="left")
+    flagged = flag_new_devices(demographics.select("imei"), known)
     return flagged.agg(
         F.count(F.lit(1)).alias("valid_count"),
-        F.count_if(F.col("_known").isNull()).alias("new_label_count"),
+        F.count_if("_new_device").alias("new_label_count"),
     )
 
 
@@ -284,16 +281,15 @@ def snapshot_diff(cert: DataFrame, day: str, previous_day: str) -> DataFrame:
 
 
 def daily_new_identities(cert: DataFrame) -> DataFrame:
-    """Distinct raw pairs per day and how many were seen for the first time."""
-    pairs = (filter_digit_prefix(cert)
-             .select("stat_date", "first_id_number", "second_id_number").distinct())
-    seen = pairs.groupBy("stat_date").agg(F.count(F.lit(1)).alias("seen_count"))
-    first = (pairs.groupBy("first_id_number", "second_id_number")
-             .agg(F.min("stat_date").alias("stat_date"))
-             .groupBy("stat_date").agg(F.count(F.lit(1)).alias("new_count")))
-    return seen.join(first, on="stat_date", how="left").select(
-        "stat_date", "seen_count",
-        F.coalesce(F.col("new_count"), F.lit(0)).cast("bigint").alias("new_count"))
+    """Distinct raw pairs per day and how many were seen for the first time.
+
+    The history is read once: each pair keeps the set of its days.
+    """
+    days = (filter_digit_prefix(cert).groupBy("first_id_number", "second_id_number")
+            .agg(F.sort_array(F.collect_set("stat_date")).alias("days")))
+    seen = days.select(F.posexplode("days").alias("before", "stat_date"))
+    return seen.groupBy("stat_date").agg(
+        F.count(F.lit(1)).alias("seen_count"), F.count_if(F.col("before") == 0).alias("new_count"))
 
 
 def latest_per_identity(rows: DataFrame) -> DataFrame:
@@ -320,27 +316,16 @@ def upsert_current(current: DataFrame | None, updates: DataFrame) -> DataFrame:
 
 IDENTITY = ("first_id_number", "second_id_number")
 
-# Buckets of a current table kept in the catalog, hashed on the identity.
-CURRENT_TABLE_BUCKETS = 64
-
-
-def merge_into_current(current: DataFrame, updates: DataFrame,
-                       partitions: int | None = None) -> DataFrame:
+def merge_into_current(current: DataFrame, updates: DataFrame) -> DataFrame:
     """``upsert_current`` as a full outer join of the current table with the updates.
 
     ``current`` holds one row per identity. The updates are first reduced to
-    their latest row per identity (a shuffle of the updates only); each
-    identity then keeps the update when its day is later, or equal with a
-    lower ``(uid, imei)``, and the current row otherwise. When ``current`` is
-    a table bucketed on the identity, the join reads it in place and only the
-    updates move: ``partitions`` (the bucket count) hashes the updates into the
-    table's buckets once, which also serves the latest-row step.
+    their latest row per identity; each identity then keeps the update when its
+    day is later, or equal with a lower ``(uid, imei)``, and the current row
+    otherwise.
     """
     cols = current.columns
-    rows = updates.select(*cols)
-    if partitions:
-        rows = rows.repartition(partitions, *IDENTITY)
-    latest = latest_per_identity(rows)
+    latest = latest_per_identity(updates.select(*cols))
     c, u = current.alias("c"), latest.alias("u")
     joined = c.join(u, on=[F.col(f"c.{k}") == F.col(f"u.{k}") for k in IDENTITY], how="full_outer")
 
@@ -356,36 +341,64 @@ def merge_into_current(current: DataFrame, updates: DataFrame,
                            .alias(name) for name in cols])
 
 
-def upsert_current_table(spark: SparkSession, target: str, updates: DataFrame,
-                         buckets: int = CURRENT_TABLE_BUCKETS) -> DataFrame:
-    """Merge ``updates`` into the current table at ``target`` and return it.
+def newest_version(spark: SparkSession, target: str) -> int | None:
+    """Number of the newest complete version under ``target``; None before the first."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(target)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return None
+    names = [status.getPath().getName() for status in files.listStatus(folder)]
+    complete = [int(name[8:]) for name in names if name.startswith("version=") and name[8:].isdigit()
+                and files.exists(hadoop.Path(f"{target}/{name}/_SUCCESS"))]
+    return max(complete, default=None)
 
-    ``target`` is a folder or a catalog table. A catalog table is stored
-    bucketed and sorted on the identity, so each later merge joins it without
-    shuffling it. The merged rows are checkpointed to the session's shared
-    folder before the target is replaced, so the write never reads the files
-    it overwrites. Running the same merge again leaves the table unchanged.
-    """
-    ensure_checkpoint_dir(spark)
+
+def read_current_table(spark: SparkSession, target: str) -> DataFrame:
+    """The newest complete version of a current table; empty before the first."""
+    version = newest_version(spark, target)
     schema = with_day(DEMOGRAPHICS)
-    rows = updates.select(*schema.fieldNames())
-    if not is_path(target):
-        if spark.catalog.tableExists(target):
-            current = spark.table(target).select(*schema.fieldNames())
-            merged = merge_into_current(current, rows, buckets)
-        else:
-            merged = latest_per_identity(rows)
-        (conform_output(merged.checkpoint(), schema).write.mode("overwrite")
-         .bucketBy(buckets, *IDENTITY).sortBy(*IDENTITY).saveAsTable(target))
-        return spark.table(target)
-    try:
-        current = spark.read.schema(schema).parquet(target)
-        current.limit(1).count()
-    except AnalysisException:
-        current = None
-    merged = upsert_current(current, rows).checkpoint()
-    overwrite_table(merged, target, schema)
-    return spark.read.schema(schema).parquet(target)
+    if version is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{target}/version={version}")
+
+
+def upsert_current_table(spark: SparkSession, target: str, updates: DataFrame) -> DataFrame:
+    """Merge ``updates`` into the current table in the folder ``target`` and return it.
+
+    Every merge writes a version of its own (``version=<n>``), and readers take
+    the newest that is complete. So a run that stops leaves the version before it
+    untouched, and the next run writes over what was left unfinished. Running the same
+    merge again leaves the same rows. Old versions stay for retention to handle.
+    """
+    rows = updates.select(*with_day(DEMOGRAPHICS).fieldNames())
+    version = newest_version(spark, target)
+    merged = latest_per_identity(rows) if version is None else merge_into_current(
+        read_current_table(spark, target), rows)
+    number = 0 if version is None else version + 1
+    overwrite_table(merged, f"{target}/version={number}", with_day(DEMOGRAPHICS))
+    return read_current_table(spark, target)
+
+
+def legacy_funnel(unique: DataFrame, day_devices: DataFrame, age_year: int) -> DataFrame:
+    """Counts along the legacy path, as one row, with one read of the history.
+
+    ``unique`` has one row per raw identity pair with its ``raw_rows``. Each
+    account's devices are first counted by whether they are null, the only thing
+    about a device that decoding depends on; an account without devices stays with a
+    count of 0, so the same rows give all four figures.
+    """
+    links = day_devices.groupBy(F.col("uid").alias("_uid")).agg(
+        F.count(F.lit(1)).alias("devices"), F.count("imei").alias("named"))
+    rows = unique.join(links, unique["user_id"] == links["_uid"], "left")
+    decoded = decode_identities(rows.withColumn("imei", F.lit("")), age_year,
+                                keep={"raw_rows": "raw_rows", "devices": "devices", "named": "named"})
+    return decoded.agg(
+        F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("bigint").alias("raw_count"),
+        F.count(F.lit(1)).alias("unique_count"),
+        F.coalesce(F.sum("devices"), F.lit(0)).cast("bigint").alias("joined_count"),
+        F.coalesce(F.sum(F.when(F.col("reject_reason").isNull(), F.col("named"))), F.lit(0))
+        .cast("bigint").alias("row_count"))
 
 
 def device_account_fanout(devices: DataFrame, day: str) -> DataFrame:
@@ -441,7 +454,7 @@ def device_profile_join(demographics: DataFrame, devices: DataFrame, day: str) -
     )
     links = filter_snapshot(devices, day).select(
         clean_text("imei").alias("imei"), F.col("uid").alias("linked_uid"))
-    joined = links.join(profiles, on="imei")
+    joined = join_by_device(links, profiles, "inner")
     return joined.select("imei", "linked_uid", "profile_rows", "male_count", "female_count",
                          "min_age", "max_age")
 

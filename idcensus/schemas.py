@@ -51,8 +51,6 @@ DEMOGRAPHICS = _schema(
     ("gender", StringType()),
 )
 
-DEMOGRAPHICS_TABLE = StructType(DEMOGRAPHICS.fields + [StructField("stat_date", StringType(), True)])
-
 # Device labels the training set lacks.
 NEW_LABELS = _schema(
     ("imei", StringType()),
@@ -68,8 +66,6 @@ QUARANTINE = _schema(
     ("reject_reason", StringType()),
 )
 
-QUARANTINE_TABLE = StructType(QUARANTINE.fields + [StructField("stat_date", StringType(), True)])
-
 # Run metrics returned by the daily job.
 RUN_METRICS = StructType([
     StructField("stat_date", StringType(), True),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -10,13 +12,17 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints.
 
-    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory;
-    the job never invents a machine-local folder, because on a cluster every
-    executor must see what is written there.
+    Read from ``spark.checkpoint.dir`` or the context's checkpoint directory.
+    A session in local mode that names none gets a temporary folder, as driver and
+    executors are one process there. On a cluster every executor must see what is
+    written, so a missing setting raises.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="idcensus-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a folder shared by all executors")

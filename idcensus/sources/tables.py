@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from idcensus.functions.text import has_digit_prefix
 
@@ -17,12 +18,21 @@ Source = DataFrame | str
 
 
 def load(spark: SparkSession, src: Source) -> DataFrame:
-    """Open a source: a frame as is, a path with Parquet, else a catalog table."""
+    """Open a source: a frame as is, a path with Parquet, else a catalog table.
+
+    Spark reads the day of a folder partitioned by ``stat_date`` as a number.
+    Such a source is opened again with the day declared as text, so that day
+    filters still prune folders.
+    """
     if isinstance(src, DataFrame):
         return src
-    if "/" in src or src.endswith(".parquet"):
-        return spark.read.parquet(src)
-    return spark.table(src)
+    if "/" not in src and not src.endswith(".parquet"):
+        return spark.table(src)
+    found = spark.read.parquet(src)
+    if "stat_date" not in found.columns or isinstance(found.schema["stat_date"].dataType, StringType):
+        return found
+    fields = [StructField(f.name, StringType()) if f.name == "stat_date" else f for f in found.schema]
+    return spark.read.schema(StructType(fields)).parquet(src)
 
 
 def filter_snapshot(df: DataFrame, stat_date: str) -> DataFrame:

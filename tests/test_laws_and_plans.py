@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import frame_rows
+from idcensus.operators import graph, transforms
 from idcensus.plans import daily, jobs, reports
 from idcensus.session import ensure_checkpoint_dir, work_path
+from idcensus.sources.tables import load
 
 
 def test_funnel_laws_hold_for_every_day(spark, small_dir):
@@ -83,7 +88,7 @@ def test_current_table_upsert_day_by_day_matches_one_merge(spark, small_dir):
     for day in days:
         reports.upsert_current_table(spark, f"{root}/daily", rows.where(F.col("stat_date") == day))
     once = reports.upsert_current_table(spark, f"{root}/once", rows)
-    assert frame_rows(spark.read.parquet(f"{root}/daily")) == frame_rows(once)
+    assert frame_rows(reports.read_current_table(spark, f"{root}/daily")) == frame_rows(once)
     rerun = reports.upsert_current_table(spark, f"{root}/daily", rows)
     assert frame_rows(rerun) == frame_rows(once)
 
@@ -132,23 +137,70 @@ def test_device_profile_joins_one_row_per_device(spark, small_dir):
     assert profile.count() <= links.count()
 
 
-def test_catalog_current_table_merges_without_shuffling_it(spark, small_dir):
-    ensure_checkpoint_dir(spark)
+def test_a_stopped_upsert_keeps_the_history(spark, small_dir, monkeypatch):
     rows = reports.all_day_demographics(jobs.cert_info(spark, small_dir))
-    rows = rows.select(*rows.columns).checkpoint()
+    root = work_path(spark, "test-upsert-stop")
     days = sorted(r["stat_date"] for r in rows.select("stat_date").distinct().collect())
-    name = "idcensus_test_current"
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    first, rest = rows.where(F.col("stat_date") == days[0]), rows.where(F.col("stat_date") > days[0])
+    reports.upsert_current_table(spark, root, first)
+
+    def stop(frame, target, schema):
+        frame.limit(1).write.parquet(f"{target}/unfinished")
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patch:
+        patch.setattr(reports, "overwrite_table", stop)
+        with pytest.raises(KeyboardInterrupt):
+            reports.upsert_current_table(spark, root, rest)
+    assert frame_rows(reports.read_current_table(spark, root)) == frame_rows(reports.upsert_current(None, first))
+    reports.upsert_current_table(spark, root, rest)
+    assert frame_rows(reports.read_current_table(spark, root)) == frame_rows(reports.upsert_current(None, rows))
+
+
+HOT = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+       "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+       "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+       "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k"}
+
+
+@pytest.mark.parametrize("join", ["exclude", "flag", "profile", "large_star"])
+def test_joins_split_a_hot_key(spark, join):
+    # Made-up rows, half of them on one device or node.
+    ids = spark.range(0, 40_000, 1, 20)
+    hot = F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id"))
+    rows = ids.select(hot.cast("string").alias("imei"), F.col("id").alias("uid"), F.lit("20171220").alias("stat_date"))
+    known = ids.where("id < 900").select(F.col("id").cast("string").alias("imei"), F.lit(1).alias("sex"))
+    demographics = known.select("imei", F.lit("male").alias("gender"), F.lit(20).alias("age"))
+    before = {k: spark.conf.get(k, None) for k in HOT}
+    for k, v in HOT.items():
+        spark.conf.set(k, v)
     try:
-        for day in days:
-            reports.upsert_current_table(spark, name, rows.where(F.col("stat_date") == day))
-        expected = frame_rows(reports.upsert_current(None, rows))
-        assert frame_rows(spark.table(name)) == expected
-        assert frame_rows(reports.upsert_current_table(spark, name, rows)) == expected
-        merge = reports.merge_into_current(spark.table(name), rows,
-                                           reports.CURRENT_TABLE_BUCKETS)
-        plan = _plan(merge)
-        assert plan.count("Exchange hashpartitioning") == 1
-        assert "SortMergeJoin" in plan
+        df = {"exclude": lambda: transforms.exclude_known_devices(rows, known),
+              "flag": lambda: transforms.flag_new_devices(rows, known),
+              "profile": lambda: reports.device_profile_join(demographics, rows, "20171220"),
+              "large_star": lambda: graph._large_star(ids.where("id > 0").select(
+                  F.col("id").alias("src"), F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") - 1).alias("dst")))}[join]()
+        df.collect()
+        assert "skew=true" in _plan(df)
     finally:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+@pytest.mark.parametrize("job", [jobs.legacy_funnel_counts, jobs.daily_new_identities])
+def test_the_history_is_read_once(spark, small_dir, job):
+    assert len(re.findall(r"FileScan[^\n]*cert_info", _plan(job(spark, small_dir)))) == 1
+
+
+def test_day_partitioned_folders_keep_the_day_as_text(spark, small_dir):
+    folder = f"{work_path(spark, 'test-by-day')}/cert_info.parquet"
+    jobs.cert_info(spark, small_dir).write.partitionBy("stat_date").parquet(folder)
+    cert = load(spark, folder)
+    assert cert.schema["stat_date"].dataType.simpleString() == "string"
+    day = daily.daily_demographics(cert, "20171220")
+    assert re.search(r"PartitionFilters: \[[^\]]*20171220", _plan(day))
+    assert frame_rows(day) == frame_rows(jobs.daily_demographics(spark, small_dir))
+    ledger = work_path(spark, "test-ledger")
+    target = work_path(spark, "test-by-day-demographics")
+    assert daily.backfill_demographics(spark, cert, target, ledger=ledger).count() > 0
+    assert daily.backfill_demographics(spark, cert, target, ledger=ledger).count() == 0

@@ -5,8 +5,10 @@ from __future__ import annotations
 import glob
 import os
 
+from pyspark.sql import functions as F
+
 from helpers import frame_rows, multiset
-from idcensus.plans import daily, exports
+from idcensus.plans import daily, exports, jobs, reports
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
 from idcensus.session import work_path
 from idcensus.sources import sinks
@@ -84,3 +86,25 @@ def test_text_roundtrip_keeps_empty_strings_and_nulls(spark):
     got = frame_rows(exports.read_demographics_text(spark, root))
     expected = [(*r, "20171220") for r in (ROW_A, row_empty, row_null)]
     assert got == multiset(expected)
+
+
+def test_several_days_leave_other_days_of_a_catalog_table(spark, small_dir):
+    cert = jobs.cert_info(spark, small_dir)
+    name, labels = "idcensus_test_days", work_path(spark, "test-days-labels")
+    mode = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    days = ["20171210", "20171211", "20171218", "20171219", "20171220"]
+    try:
+        for day in days[:2]:
+            sinks.overwrite_partition(daily.daily_demographics(cert, day), name, day, DEMOGRAPHICS)
+        for _ in range(2):
+            daily.backfill_demographics(spark, cert, name, days[2:], days_per_job=1)
+        requests = spark.createDataFrame(
+            [(1, "20171218", "2018-01-01"), (2, "20171220", "2018-01-02"), (3, "never", "2018-01-03")],
+            "request_id bigint, run_arg string, requested_at string")
+        daily.scheduled_runs(spark, requests, cert, jobs.known_labels(spark, small_dir), name, labels)
+        expected = reports.all_day_demographics(cert).where(F.col("stat_date").isin(days))
+        assert frame_rows(spark.table(name)) == frame_rows(expected.select(*spark.table(name).columns))
+        assert frame_rows(spark.read.parquet(labels)) == frame_rows(jobs.new_labels(spark, small_dir))
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == mode
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
