@@ -3,7 +3,8 @@
 Passages (overlapping runs of words) and benchmark items are TF-IDF vectors over
 the items' content words. A randomised singular value decomposition of all
 passages, added up across the executors, gives a small latent space; passages
-close to an item in it are candidates. A candidate counts if it has most of the
+close to an item in it are candidates, unless their full vectors lie far apart. A
+candidate counts if it has most of the
 item's words in the same order (longest common subsequence) and enough of the
 words with which the item ends, its answer.
 """
@@ -23,8 +24,9 @@ from idcensus.llm.corpus import lower_words, stretches
 from idcensus.session import ensure_checkpoint_dir
 
 STEP = 16  # a passage starts every STEP words and is two steps long
-RANK = 80
-MIN_COSINE = 0.42
+RANK = 32
+MIN_LATENT = 0.38  # cosine in the latent space that makes a candidate
+MIN_COSINE = 0.42  # and of its TF-IDF vectors that leaves it one
 MIN_ORDERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_WORDS = 8
@@ -78,6 +80,26 @@ def sum_rows(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[edges], np.add.reduceat(values, edges) if edges.size else values
 
 
+def cosines(near: np.ndarray, item: np.ndarray, firsts: np.ndarray, having: np.ndarray, squares: np.ndarray,
+            item_terms: np.ndarray) -> np.ndarray:
+    """TF-IDF cosines of (passage, item) pairs.
+
+    Passage ``p`` has the terms ``having[firsts[p]:firsts[p + 1]]``, ``squares`` are the
+    terms' squared weights, and ``item_terms`` holds ``item * len(squares) + term``, sorted.
+    """
+    if not near.size:
+        return np.zeros(0)
+    lengths = firsts[near + 1] - firsts[near]
+    ends = np.cumsum(lengths)
+    terms = having[np.arange(ends[-1]) + np.repeat(firsts[near] - ends + lengths, lengths)]
+    keys = np.repeat(item, lengths) * len(squares) + terms
+    place = np.minimum(np.searchsorted(item_terms, keys), item_terms.size - 1)
+    both = np.where(item_terms[place] == keys, squares[terms], 0.0)
+    shared, own = (np.add.reduceat(x, ends - lengths) for x in (both, squares[terms]))
+    owners, known = np.divmod(item_terms, len(squares))
+    return shared / np.sqrt(own * np.bincount(owners, squares[known], minlength=item.max() + 1)[item])
+
+
 def add_up(frame: DataFrame, make: Callable[[np.ndarray, np.ndarray], np.ndarray], shape: tuple[int, ...],
            size: int) -> np.ndarray:
     """Sum of ``make(passages, terms)`` over all rows: per task first, then in a few tasks, then here."""
@@ -162,15 +184,16 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     having = add_up(located, lambda _, t: np.bincount(t, minlength=len(terms)).astype(float), (len(terms),), len(terms))
     weights = np.log((total + 1) / (having + 1)) + 1e-3
     space = latent_space(located, weights)
+    pairs = sorted({i * len(terms) + terms[w] for i, (_, words) in enumerate(items) for w in words if w in terms})
+    item_terms = np.array(pairs, np.int64)
     vectors = np.zeros((len(items), space.shape[1]))
-    for i, (_, words) in enumerate(items):
-        mine = sorted({terms[w] for w in words if w in terms})
-        vectors[i] = (weights[mine, None] * space[mine]).sum(axis=0)
+    owners, known = np.divmod(item_terms, len(terms))
+    np.add.at(vectors, owners, weights[known, None] * space[known])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    model = spark.sparkContext.broadcast(((space * weights[:, None]).astype(np.float32), vectors.astype(np.float32)))
+    model = spark.sparkContext.broadcast(((space * weights[:, None]).astype(np.float32), vectors.astype(np.float32), weights**2, item_terms))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (terms, items), (projection, vectors) = shared.value, model.value
+        (terms, items), (projection, vectors, squares, item_terms) = shared.value, model.value
         for batch in batches:
             for part in stretches(batch["text"]):
                 texts = [lower_words(t) for t in batch["text"][part]]
@@ -179,15 +202,18 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 at, sums = sum_rows(rows, projection[having])
                 sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
                 best: dict[tuple[int, int], float] = {}
+                firsts = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), rows.size)
                 for first in range(0, len(at), 4096):
-                    for row, item in zip(*np.nonzero(sums[first:first + 4096] @ vectors.T >= MIN_COSINE)):
-                        place = int(at[first + row]) * STEP
+                    near, item = np.nonzero(sums[first:first + 4096] @ vectors.T >= MIN_LATENT)
+                    near += first
+                    close = cosines(near, item, firsts, having, squares, item_terms) >= MIN_COSINE
+                    for row, number in zip(near[close].tolist(), item[close].tolist()):
+                        place = int(at[row]) * STEP
                         text = int(np.searchsorted(starts, place + STEP, "right")) - 1
-                        start, words = place - int(starts[text]), items[item][1]
-                        near = texts[text][max(start - len(words), 0):start + 2 * STEP + len(words)]
-                        share = matches(words, near)
+                        start, words = place - int(starts[text]), items[number][1]
+                        share = matches(words, texts[text][max(start - len(words), 0):start + 2 * STEP + len(words)])
                         if share >= MIN_ORDERED:
-                            best[text, item] = max(share, best.get((text, item), 0.0))
+                            best[text, number] = max(share, best.get((text, number), 0.0))
                 ids = batch["doc_id"][part].astype("Int64").array
                 out = [(ids[text], items[item][0], share) for (text, item), share in best.items()]
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "match"]).astype({"doc_id": "Int64"})
