@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from idcensus.llm.corpus import held_out, lower_words, stretches
-from idcensus.session import ensure_checkpoint_dir
+from idcensus.session import ensure_checkpoint_dir, work_path
 
 END = np.uint64(1)  # stands for the end of a text among word hashes
 FILTER_BYTES = 32 << 20
@@ -69,10 +69,10 @@ def level_count(level: np.ndarray) -> np.ndarray:
 
 
 def positions(grams: np.ndarray, level: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slice and bit of every probe for n-grams at a level."""
+    """Slice and bit of every probe for n-grams at a level; ``bits`` is a power of two."""
     at = mix(grams + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64)))
     for i in range(PROBES):
-        yield grams % np.uint64(SLICES), (at >> np.uint64(32 * i)) % np.uint64(bits)
+        yield grams & np.uint64(SLICES - 1), (at >> np.uint64(32 * i)) & np.uint64(bits - 1)
 
 
 def lookup(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -90,7 +90,11 @@ def lookup(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """Counts of all words and word pairs: ``pair``, ``gram`` and ``n``."""
+    """Counts of all words and word pairs: ``pair``, ``gram`` and ``n``.
+
+    Tasks count what they read, so one shuffle is left. It goes by slice of the
+    filter, which then needs none.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for part in stretches(batch["text"]):
@@ -100,11 +104,17 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
                     yield pd.DataFrame({"pair": pair, "gram": gram.view(np.int64), "n": n})
 
     found = docs.select("text").mapInPandas(run, "pair boolean, gram bigint, n bigint")
-    return found.groupBy("pair", "gram").agg(F.sum("n").alias("n"))
+    # For two's complement numbers this is the slice that ``positions`` uses.
+    dealt = found.withColumn("slice", F.col("gram").bitwiseAND(SLICES - 1)).repartition("slice")
+    return dealt.groupBy("slice", "pair", "gram").agg(F.sum("n").alias("n")).drop("slice")
 
 
 def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
-    """Enter all counted n-grams into a filter of ``size`` bytes, slice by slice on the executors."""
+    """Enter all counted n-grams into a filter of ``size`` bytes (a power of two) on the executors.
+
+    Each task sends the slices that it has n-grams for; after ``count_ngrams``
+    these are different ones.
+    """
     width = size // SLICES
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,10 +128,8 @@ def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
                         np.bitwise_or.at(table, mine >> np.uint64(3), np.uint8(1) << (mine & np.uint64(7)).astype(np.uint8))
         yield pd.DataFrame({"part": list(slices), "table": [t.tobytes() for t in slices.values()]})
 
-    part = F.pmod(F.col("gram"), F.lit(SLICES)).cast("int")  # the same slice as for unsigned hashes
-    dealt = counts.select("gram", "n").repartition(part)
     table = np.zeros((SLICES, width), np.uint8)
-    for row in dealt.mapInPandas(run, "part int, table binary").toLocalIterator():
+    for row in counts.select("gram", "n").mapInPandas(run, "part int, table binary").toLocalIterator():
         table[row["part"]] |= np.frombuffer(row["table"], np.uint8)
     return table
 
@@ -138,7 +146,9 @@ def score(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), held_out(7, 2).alias("held_out"), "text")
-    counts = count_ngrams(rows.where("NOT held_out")).checkpoint()
+    folder = work_path(spark, "ngrams")
+    count_ngrams(rows.where("NOT held_out")).write.partitionBy("pair").parquet(folder)
+    counts = spark.read.schema("gram bigint, n bigint, pair boolean").parquet(folder)
     words = counts.where("NOT pair")
     total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
     top = words.orderBy(F.desc("n"), "gram").limit(FREQUENT_WORDS).select("gram", "n").toPandas().sort_values("gram")
