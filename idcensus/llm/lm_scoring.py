@@ -77,6 +77,7 @@ def positions(grams: np.ndarray, level: int, bits: int) -> Iterator[tuple[np.nda
 
 def lookup(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
     """Levels of n-grams in a filter of ``SLICES`` rows of bytes, by repeated probes."""
+    grams, places = np.unique(grams, return_inverse=True)
     out, left, bits = np.zeros(grams.size, np.int64), np.arange(grams.size), table.shape[1] * 8
     for level in range(1, 64):
         there = np.ones(left.size, bool)
@@ -86,7 +87,7 @@ def lookup(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
         if not left.size:
             break
         out[left] = level
-    return out
+    return out[places]
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
         yield pd.DataFrame({"part": list(slices), "table": [t.tobytes() for t in slices.values()]})
 
     table = np.zeros((SLICES, width), np.uint8)
-    for row in counts.select("gram", "n").mapInPandas(run, "part int, table binary").toLocalIterator():
+    for row in counts.select("gram", "n").mapInPandas(run, "part int, table binary").toLocalIterator(prefetchPartitions=True):
         table[row["part"]] |= np.frombuffer(row["table"], np.uint8)
     return table
 
