@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from idcensus.functions.dates import normalize_run_date
 from idcensus.operators import sketches, transforms
-from idcensus.plans import clusters, daily, exports, reports
+from idcensus.plans import clusters, daily, exports, labels, reports
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
-from idcensus.session import work_path
+from idcensus.session import ensure_checkpoint_dir, work_path
 from idcensus.sources import sinks, tables
 from idcensus.sources.tables import filter_snapshot, load
 
@@ -360,6 +360,26 @@ def overwrite_table_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     cert = cert_info(spark, data_dir)
     known = known_labels(spark, data_dir)
     for day in (PREVIOUS_DATE, RUN_DATE):
-        labels = daily.new_labels(daily.daily_demographics(cert, day), known)
-        sinks.overwrite_table(labels, target, NEW_LABELS)
+        fresh = daily.new_labels(daily.daily_demographics(cert, day), known)
+        sinks.overwrite_table(fresh, target, NEW_LABELS)
     return spark.read.schema(NEW_LABELS).parquet(target)
+
+
+def training_label_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One agreed label per known or newly certified device; contradictory devices are written apart."""
+    ensure_checkpoint_dir(spark)
+    out = work_path(spark, "training-labels")
+    votes = labels.device_votes(cert_info(spark, data_dir), known_labels(spark, data_dir)).checkpoint()
+    labels.contradictory_devices(votes).write.parquet(f"{out}/contradictory")
+    labels.agreed_labels(votes).write.parquet(f"{out}/labels")
+    return spark.read.parquet(f"{out}/labels")
+
+
+def account_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age range and sex of every certified account."""
+    return labels.account_labels(cert_info(spark, data_dir), AGE_YEAR)
+
+
+def device_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts per day by how the certification records and the device map agree on devices."""
+    return labels.device_source_agreement(cert_info(spark, data_dir), device_uid(spark, data_dir))
