@@ -6,13 +6,13 @@ the survivor is decoded into birthday, age and gender, and ages 7 to 76 are
 kept. Devices whose derived sex the training set lacks become new labels.
 
 Every transform here is a lazy ``DataFrame`` plan; only ``run_daily``,
-``backfill_demographics`` and ``scheduled_runs`` act, and they act once per
+``backfill_demographics``, ``redeliver_days`` and ``scheduled_runs`` act, and they act once per
 output plus one small aggregate for the metrics.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,7 +32,7 @@ from idcensus.operators.transforms import (
     to_new_labels,
     valid_rows,
 )
-from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS, QUARANTINE, RUN_METRICS
+from idcensus.schemas import CERT_RECORD, DEMOGRAPHICS, NEW_LABELS, QUARANTINE, RUN_METRICS
 from idcensus.sources.sinks import (
     is_path,
     overwrite_days,
@@ -283,6 +283,25 @@ def backfill_demographics(spark: SparkSession, cert: DataFrame, target: str,
          for r in funnels], schema)
 
 
+def redeliver_days(spark: SparkSession, delivery: DataFrame, cert_table: str, demographics_table: str,
+                   days: Collection[str]) -> None:
+    """Take in certification records of ``days`` that replace those stored before.
+
+    Both tables are partitioned by ``stat_date``; their other days stay as they
+    are. Demographics are rebuilt from the stored records, so a run that stopped in
+    between is mended by taking in the same delivery again. A day without rows in
+    ``delivery`` is emptied; rows of days not named are ignored.
+    """
+    wanted = sorted(set(days))
+    rows = delivery.where(F.col("stat_date").isin(wanted))
+    overwrite_days(rows, cert_table, CERT_RECORD)
+    filled = {r["stat_date"] for r in rows.select("stat_date").distinct().collect()}
+    for day in set(wanted) - filled:
+        overwrite_partition(spark.createDataFrame([], CERT_RECORD), cert_table, day, CERT_RECORD)
+    stored = read_partitioned(spark, cert_table, CERT_RECORD)
+    backfill_demographics(spark, stored, demographics_table, wanted)
+
+
 def _ledger_days(spark: SparkSession, ledger: str) -> set[str]:
     try:
         rows = spark.read.schema("stat_date string").parquet(ledger).collect()

@@ -9,12 +9,14 @@ checkpoint folder and return what they read back.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idcensus.functions.dates import normalize_run_date
 from idcensus.operators import sketches, transforms
-from idcensus.plans import clusters, daily, exports, labels, reports
+from idcensus.plans import clusters, daily, exports, history, labels, reports
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
 from idcensus.session import ensure_checkpoint_dir, work_path
 from idcensus.sources import sinks, tables
@@ -383,3 +385,18 @@ def account_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_source_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts per day by how the certification records and the device map agree on devices."""
     return labels.device_source_agreement(cert_info(spark, data_dir), device_uid(spark, data_dir))
+
+
+def demographics_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which account and device each identity used from which day until when."""
+    return history.demographics_history(reports.all_day_demographics(cert_info(spark, data_dir)))
+
+
+def pseudonymous_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Demographics of all days with tokens for people, accounts and devices.
+
+    Each call draws a new key and forgets it, so its tokens can't be linked to other
+    releases. For stable tokens, call the function in ``history`` with a kept key.
+    """
+    return history.pseudonymous_demographics(
+        reports.all_day_demographics(cert_info(spark, data_dir)), secrets.token_hex())

@@ -401,6 +401,23 @@ latest AS (
 SELECT {_DEMO_COLS}, stat_date FROM latest WHERE pos = 1
 """
 
+DEMOGRAPHICS_HISTORY_SQL = f"""
+WITH {_decoded('', _DAY_YEAR)},
+demo AS (SELECT {_DEMO_COLS}, stat_date FROM decoded WHERE {_VALID}),
+kept AS (
+  SELECT * FROM demo
+  QUALIFY row_number() OVER (PARTITION BY first_id_number, second_id_number, stat_date ORDER BY uid, imei) = 1
+),
+starts AS (
+  SELECT * FROM kept
+  QUALIFY row(uid, imei) IS DISTINCT FROM
+          lag(row(uid, imei)) OVER (PARTITION BY first_id_number, second_id_number ORDER BY stat_date)
+)
+SELECT first_id_number, second_id_number, birthday, gender, uid, imei, stat_date AS valid_from,
+       lead(stat_date) OVER (PARTITION BY first_id_number, second_id_number ORDER BY stat_date) AS valid_to
+FROM starts
+"""
+
 BIRTH_YEAR_DISTRIBUTION_SQL = f"""
 WITH {_decoded('', '2017', dedup=False)}
 SELECT CAST(substring(birthday, 1, 4) AS INTEGER) AS birth_year, gender,
@@ -614,6 +631,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "snapshot_diff": SNAPSHOT_DIFF_SQL,
     "daily_new_identities": DAILY_NEW_IDENTITIES_SQL,
     "latest_demographics": LATEST_DEMOGRAPHICS_SQL,
+    "demographics_history": DEMOGRAPHICS_HISTORY_SQL,
     "device_account_fanout": DEVICE_ACCOUNT_FANOUT_SQL,
     "late_rows_by_day": LATE_ROWS_BY_DAY_SQL,
     "duplicate_rows_by_day": DUPLICATE_ROWS_BY_DAY_SQL,

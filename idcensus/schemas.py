@@ -27,6 +27,9 @@ CERT_INFO = _schema(
     ("update_time", TimestampNTZType()),
 )
 
+# Certification records in a table partitioned by ``stat_date``.
+CERT_RECORD = StructType([f for f in CERT_INFO.fields if f.name != "stat_date"])
+
 # Account-to-device links, one snapshot per day.
 DEVICE_UID = _schema(
     ("imei", StringType()),
