@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+from struct import pack
 
 import numpy as np
 import sentencepiece
@@ -19,6 +20,11 @@ CACHE_WORDS = 500_000
 # A line end, or a word with the spaces before it, or spaces at a line's end.
 SEGMENT = re.compile("\n| *[^ \n]+| +")
 
+# Letters of Western European languages, and marks that often end a word.
+LETTERS = "".join(c for c in map(chr, range(256)) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
+MARKS = ".,;:!?"
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
+
 _workers: dict[tuple[str, int], object] = {}
 
 
@@ -38,6 +44,43 @@ class WordTokenizer:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = tokenizers.Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
+        self.letters = self._letter_table()
+
+    def _letter_table(self) -> dict[int, str]:
+        """How the merges see each of ``LETTERS``; empty if that depends on the letters around it."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if not normalizer or not splitter:
+            return {}
+
+        def parts(text: str) -> list[str]:
+            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        table = {ord(c): "".join(parts(c)) for c in LETTERS}
+        return table if parts(LETTERS + MARKS) == [LETTERS.translate(table), MARKS] else {}
+
+    def _encode_words(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Token ids of each word.
+
+        Most words are letters with or without marks behind. Their letters go
+        straight to the merges, which saves most of the library's time for a word.
+        """
+        plain, whole = [], {}
+        for word in words:
+            text = word.decode()
+            found = self.letters and PLAIN_WORD.fullmatch(text)
+            if found:
+                plain.append((word, *found.groups()))
+            else:
+                whole[text] = word
+        for _, _, marks in plain:
+            whole.setdefault(marks, marks.encode())
+        found = self.tokenizer.encode_batch(list(whole), add_special_tokens=False)
+        ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(whole.values(), found)}
+        merge, table = self.tokenizer.model.tokenize, self.letters
+        for word, letters, marks in plain:
+            own = [token.id for token in merge(letters.translate(table))]
+            ids[word] = pack(f"<{len(own)}I", *own) + ids[marks.encode()]
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """Token ids of the text, each as four little-endian bytes."""
@@ -47,8 +90,7 @@ class WordTokenizer:
             known.clear()
             new = list(set(words))
         if new:
-            found = self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)
-            known.update(zip(new, (np.array(e.ids, "<u4").tobytes() for e in found)))
+            known.update(self._encode_words(new))
         return b"".join([known[w] for w in words])
 
 

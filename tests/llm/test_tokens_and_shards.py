@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from idcensus.llm import sharding, token_counts, token_store
 from idcensus.llm.jobs import tokenizer_file
+from idcensus.llm.tokenizers import WordTokenizer
 from idcensus.session import work_path
 
 # Made-up texts with odd spacing, special strings, other scripts and very long words.
@@ -95,3 +96,13 @@ def test_shards_mix_the_rows(spark, documents):
 
 def test_shards_of_an_empty_table(spark, documents):
     assert sharding.write_shards(documents("a").limit(0), work_path(spark, "test-shards")).count() == 0
+
+
+def test_words_encode_as_the_library_does():
+    definition = tokenizer_file("word_bpe_49k.json").read_text()
+    encoder = WordTokenizer(definition)
+    assert encoder.letters
+    for text in ["it's don't. I'LL, we're's! Abc?!; a.b ,, ...", "<|endoftext|>. <|ENDOFTEXT|> <|endoftext|>",
+                 "ÉCOLE, Straße. été a.́ İstanbul K. ſ! ×÷ naïve:", "x1 1,5 a_b 東京. 　  b\x85c", "", None]:
+        expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+        assert list(memoryview(encoder.encode(text)).cast("I")) == expected
