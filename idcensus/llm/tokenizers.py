@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from struct import pack
 
 import numpy as np
@@ -20,10 +21,11 @@ CACHE_WORDS = 500_000
 # A line end, or a word with the spaces before it, or spaces at a line's end.
 SEGMENT = re.compile("\n| *[^ \n]+| +")
 
-# Letters of Western European languages, and marks that often end a word.
+# Letters of Western European languages, and marks that can end a word. Apostrophes
+# and the signs around special strings mean more to tokenizers.
 LETTERS = "".join(c for c in map(chr, range(256)) if re.match("[A-Za-zÀ-ÖØ-öø-ÿ]", c))
-MARKS = ".,;:!?"
-PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{MARKS}]*)")
+MARKS = "".join(c for c in string.punctuation if c not in "'<|>")
+PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
 
 _workers: dict[tuple[str, int], object] = {}
 
@@ -72,14 +74,15 @@ class WordTokenizer:
                 plain.append((word, *found.groups()))
             else:
                 whole[text] = word
-        for _, _, marks in plain:
-            whole.setdefault(marks, marks.encode())
+        for marks in {marks for _, _, marks in plain}:
+            if marks.encode() not in self.words:
+                whole[marks] = marks.encode()
         found = self.tokenizer.encode_batch(list(whole), add_special_tokens=False)
         ids = {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(whole.values(), found)}
         merge, table = self.tokenizer.model.tokenize, self.letters
         for word, letters, marks in plain:
             own = [token.id for token in merge(letters.translate(table))]
-            ids[word] = pack(f"<{len(own)}I", *own) + ids[marks.encode()]
+            ids[word] = pack(f"<{len(own)}I", *own) + (ids.get(marks.encode()) or self.words.get(marks.encode(), b""))
         return ids
 
     def encode(self, text: str | None) -> bytes:
