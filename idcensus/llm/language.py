@@ -10,14 +10,15 @@ word once however often it occurs.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from idcensus.llm.corpus import WORD_SEPARATORS, held_out
+from idcensus.llm.corpus import WORD_SEPARATORS, held_out, stretches
+from idcensus.llm.tokenizers import per_worker
 
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -30,6 +31,7 @@ BATCH = 256
 SAMPLE_DOCUMENTS = 300
 SAMPLE_WORDS = 200
 CACHE_WORDS = 500_000
+ROWS = 1024  # words that the network reads at once
 
 
 def pad(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -43,6 +45,12 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * np.tanh(0.5 * x) + 0.5
 
 
+def softmax(x: np.ndarray) -> np.ndarray:
+    """Over the last axis."""
+    chance = np.exp(x - x.max(axis=-1, keepdims=True))
+    return chance / chance.sum(axis=-1, keepdims=True)
+
+
 class ByteTagger:
     """The network: two gated recurrent layers, one per direction, and a softmax per position."""
 
@@ -54,19 +62,24 @@ class ByteTagger:
             self.weights |= {f"in_{d}": rng.normal(0, 0.3, (256, 3 * h)), f"state_{d}": rng.normal(0, 0.2, (h, 3 * h))}
         self.weights = {k: v.astype(np.float32) for k, v in self.weights.items()}
 
+    def _step(self, direction: str, data: np.ndarray, state: np.ndarray):
+        """States after one more byte each, then the gates and values they come from."""
+        h = HIDDEN
+        x, s = self.weights[f"in_{direction}"][data], state @ self.weights[f"state_{direction}"]
+        gates = sigmoid(x[:, :2 * h] + s[:, :2 * h])
+        update, reset = gates[:, :h], gates[:, h:]
+        new = np.tanh(x[:, 2 * h:] + reset * s[:, 2 * h:])
+        return new + update * (state - new), update, reset, new, s[:, 2 * h:]
+
     def _read(self, direction: str, data: np.ndarray, there: np.ndarray):
         """States after each position, and what backpropagation needs of each step."""
-        h, enter, recur = HIDDEN, self.weights[f"in_{direction}"], self.weights[f"state_{direction}"]
-        states = np.zeros((*data.shape, h), np.float32)
-        state, steps = np.zeros((len(data), h), np.float32), []
+        states = np.zeros((*data.shape, HIDDEN), np.float32)
+        state, steps = np.zeros((len(data), HIDDEN), np.float32), []
         for t in range(data.shape[1]) if direction == "f" else reversed(range(data.shape[1])):
-            x, s = enter[data[:, t]], state @ recur
-            gates = sigmoid(x[:, :2 * h] + s[:, :2 * h])
-            update, reset = gates[:, :h], gates[:, h:]
-            new = np.tanh(x[:, 2 * h:] + reset * s[:, 2 * h:])
             here = there[:, t, None]
-            steps.append((t, state, update, reset, new, s[:, 2 * h:], here))
-            state = np.where(here, update * state + (1 - update) * new, state)
+            after, *gates = self._step(direction, data[:, t], state)
+            steps.append((t, state, *gates, here))
+            state = np.where(here, after, state)
             states[:, t] = state
         return states, steps
 
@@ -74,9 +87,7 @@ class ByteTagger:
         """Language probabilities of every position, with the passes behind them."""
         (forward, f), (backward, b) = self._read("f", data, there), self._read("b", data, there)
         states = np.concatenate([forward, backward], axis=2)
-        logits = states @ self.weights["out"] + self.weights["bias"]
-        chance = np.exp(logits - logits.max(axis=2, keepdims=True))
-        return chance / chance.sum(axis=2, keepdims=True), states, {"f": f, "b": b}
+        return softmax(states @ self.weights["out"] + self.weights["bias"]), states, {"f": f, "b": b}
 
     def gradients(self, data: np.ndarray, there: np.ndarray, target: np.ndarray) -> dict[str, np.ndarray]:
         """Gradient of the mean cross-entropy over positions, by backpropagation through time."""
@@ -120,16 +131,56 @@ class ByteTagger:
         return self
 
     def word_sums(self, words: list[bytes]) -> np.ndarray:
-        """Per word, the language probabilities summed over its positions."""
+        """Per word, the language probabilities summed over its positions.
+
+        Words of one length are read together, which needs no padding and keeps no
+        steps for backpropagation.
+        """
         out = np.zeros((len(words), len(self.languages)), np.float32)
-        by_length = np.argsort(np.fromiter(map(len, words), int, len(words)), kind="stable")
-        for at in range(0, len(words), 2048):
-            rows = by_length[at:at + 2048]
-            data, there = pad([words[i] for i in rows])
-            out[rows] = (self.positions(data, there)[0] * there[..., None]).sum(axis=1)
+        sizes = np.fromiter(map(len, words), int, len(words))
+        for size in np.unique(sizes):
+            same = np.flatnonzero(sizes == size)
+            for rows in np.split(same, range(ROWS, len(same), ROWS)):
+                data = np.frombuffer(b"".join([words[i] for i in rows]), np.uint8).reshape(len(rows), size)
+                logits = np.tile(self.weights["bias"], (size, len(rows), 1))
+                for direction, into in zip("fb", np.split(self.weights["out"], 2)):
+                    state = np.zeros((len(rows), HIDDEN), np.float32)
+                    for t in range(size)[::1 if direction == "f" else -1]:
+                        state = self._step(direction, data[:, t], state)[0]
+                        logits[t] += state @ into
+                out[rows] = softmax(logits).sum(axis=0)
         return out
 
 
+class WordReader:
+    """A network with the results for the words that a worker has met."""
+
+    def __init__(self, model: ByteTagger):
+        self.model = model
+        self.known: dict[bytes, int] = {}
+        self.sums = np.zeros((0, len(model.languages)), np.float32)
+
+    def text_sums(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """Per text, the language probabilities summed over all positions of its words.
+
+        New words of all texts are read at once, as the network is slow on a few.
+        """
+        cut = [WORD.findall(text.encode().lower()) for text in texts]
+        words = set().union(*cut)
+        new = [w for w in words if w not in self.known]
+        if len(self.known) + len(new) > CACHE_WORDS:
+            self.known, new = {}, list(words)
+        if new:
+            start, end = len(self.known), len(self.known) + len(new)
+            if end > len(self.sums):
+                more = np.zeros((end, self.sums.shape[1]), np.float32)
+                self.sums = np.concatenate([self.sums, more])
+            self.sums[start:end] = self.model.word_sums(new)
+            self.known.update(zip(new, range(start, end)))
+        places = (np.fromiter(map(self.known.__getitem__, w), int, len(w)) for w in cut)
+        return [self.sums[p].sum(axis=0, dtype=float) for p in places]
+
+
 def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ByteTagger | None:
     """Fit on up to ``sample_documents`` documents of each ``lang``, ``SAMPLE_WORDS`` random words each.
 
@@ -169,26 +220,14 @@ def language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Colum
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = shared.value
-        known: dict[bytes, int] = {}
-        sums = np.zeros((0, len(model.languages) if model else 0), np.float32)
+        reader = per_worker(WordReader, model) if model else None
         for batch in batches:
-            out = []
-            for text in batch:
-                if not model or not text or not LETTER.search(text):
-                    out.append((UNKNOWN, 0.0))
-                    continue
-                words = WORD.findall(text.encode().lower())
-                new = list({w for w in words if w not in known})
-                if len(known) + len(new) > CACHE_WORDS:
-                    known, new = {}, list(set(words))
-                if new:
-                    if len(known) + len(new) > len(sums):
-                        sums = np.concatenate([sums, np.zeros((len(sums) + len(new), sums.shape[1]), np.float32)])
-                    sums[len(known):len(known) + len(new)] = model.word_sums(new)
-                    known.update(zip(new, range(len(known), len(known) + len(new))))
-                total = sums[np.fromiter(map(known.__getitem__, words), int, len(words))].sum(axis=0, dtype=float)
-                best = int(total.argmax())
-                out.append((model.languages[best], min(total[best] / total.sum(), 1.0)))
+            out = [(UNKNOWN, 0.0)] * len(batch)
+            for part in stretches(batch):
+                texts = {i: t for i, t in enumerate(batch[part], part.start) if reader and t and LETTER.search(t)}
+                for i, total in zip(texts, reader.text_sums(texts.values()) if texts else ()):
+                    best = int(total.argmax())
+                    out[i] = model.languages[best], min(total[best] / total.sum(), 1.0)
             yield pd.DataFrame(out, columns=["lang_pred", "score"])
 
     return predict("text")
