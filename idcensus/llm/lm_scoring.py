@@ -4,8 +4,9 @@ The model keeps no n-gram. A count is quantised to a level, the whole part of
 its base-2 logarithm plus one, and the n-gram is entered once per level up to
 its own; a lookup probes level by level until one is missing (Talbot and
 Osborne, "Randomised Language Modelling for Statistical Machine Translation",
-ACL 2007). The filter's size is fixed by a parameter, so it can be broadcast
-whatever the corpus; a fuller filter answers too high more often.
+ACL 2007). The filter grows with the n-grams entered, so that lookups go wrong
+as rarely in a large corpus as in a small one. It is broadcast, at about 1.3
+bytes for each level of each n-gram.
 
 Counts cover every training document. Beside the model's score stands an exact
 unigram score as a base line. It takes the commonest words from a broadcast
@@ -27,12 +28,13 @@ from idcensus.llm.corpus import held_out, lower_words, stretches
 from idcensus.session import ensure_checkpoint_dir, work_path
 
 END = np.uint64(1)  # stands for the end of a text among word hashes
-FILTER_BYTES = 32 << 20
-PROBES = 2
+FALSE_HITS = 0.01  # chance that a lookup finds a level that was never entered
+PROBES = 4
 FREQUENT_WORDS = 100_000
 PRIOR = 2.0  # weight of the unigram estimate in a bigram's probability
 # The filter is built in slices; all probes of an n-gram fall into one slice.
 SLICES = 256
+MIN_SLICE_BYTES = 4096  # in smaller slices chance could gather too many n-grams
 
 
 def tokens(texts: Iterable[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +70,19 @@ def level_count(level: np.ndarray) -> np.ndarray:
     return np.where(level > 1, 0.75 * 2.0**level - 0.5, level)
 
 
+def bytes_needed(entries: int, false_hits: float = FALSE_HITS) -> int:
+    """Size of a filter in which a lookup of what is not among its ``entries`` hits with chance ``false_hits``."""
+    filled = false_hits ** (1 / PROBES)
+    bits = -entries * PROBES / np.log1p(-filled)
+    return SLICES * max(int(np.ceil(bits / 8 / SLICES)), MIN_SLICE_BYTES)
+
+
 def positions(grams: np.ndarray, level: int, bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Slice and bit of every probe for n-grams at a level; ``bits`` is a power of two."""
-    at = mix(grams + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64)))
+    """Slice and bit of every probe for n-grams at a level; a slice has ``bits`` bits, below 2**32."""
+    at, low = mix(grams + np.uint64(level * 0x632BE59BD9B4E019 % (1 << 64))), np.uint64(0xFFFFFFFF)
+    step = at >> np.uint64(32) | np.uint64(1)
     for i in range(PROBES):
-        yield grams & np.uint64(SLICES - 1), (at >> np.uint64(32 * i)) & np.uint64(bits - 1)
+        yield grams & np.uint64(SLICES - 1), ((at + np.uint64(i) * step) & low) * np.uint64(bits) >> np.uint64(32)
 
 
 def lookup(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
@@ -110,12 +120,16 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     return dealt.groupBy("slice", "pair", "gram").agg(F.sum("n").alias("n")).drop("slice")
 
 
-def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
-    """Enter all counted n-grams into a filter of ``size`` bytes (a power of two) on the executors.
+def build_filter(counts: DataFrame, size: int | None = None) -> np.ndarray:
+    """Enter all counted n-grams into a filter on the executors.
 
+    It has ``size`` bytes, by default as many as the n-grams' levels need.
     Each task sends the slices that it has n-grams for; after ``count_ngrams``
     these are different ones.
     """
+    if size is None:
+        # A number has as many binary digits as its level says.
+        size = bytes_needed(counts.agg(F.sum(F.length(F.bin("n")))).first()[0] or 0)
     width = size // SLICES
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -135,14 +149,15 @@ def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> np.ndarray:
     return table
 
 
-def score(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def score(docs: DataFrame, filter_bytes: int | None = None) -> DataFrame:
     """Score every whole text with a bigram model of the documents not held out.
 
     Returns one row per input row: ``doc_id``, ``held_out``, ``n_tokens`` (words
     and one end), ``n_known`` (those seen in training), ``train_tokens``,
     ``base_score`` (exact smoothed unigrams) and ``score`` (the model), both log10
     probabilities of the text. A null text is an empty one. Repeated rows stay;
-    without training documents all words are unknown.
+    without training documents all words are unknown. The model's filter takes the
+    size that its n-grams need, unless ``filter_bytes`` names one.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
