@@ -1,9 +1,10 @@
 """Find benchmark items in documents, also when they are paraphrased.
 
 Passages (overlapping runs of words) and benchmark items are TF-IDF vectors over
-the items' content words. A randomised singular value decomposition of all
+the items' content words. A long item is searched by overlapping parts of a
+passage's length, as no passage is like the whole of it. A randomised singular value decomposition of all
 passages, added up across the executors, gives a small latent space; passages
-close to an item in it are candidates, unless their full vectors lie far apart. A
+close to an item or a part in it are candidates, unless their full vectors lie far apart. A
 candidate counts if it has most of the
 item's words in the same order (longest common subsequence) and enough of the
 words with which the item ends, its answer.
@@ -31,6 +32,7 @@ MIN_ORDERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_WORDS = 8
 MAX_ITEMS = 100_000
+BLOCK_CELLS = 1 << 25  # cosines held at once
 
 
 def common_subsequence(item: list[bytes], text: list[bytes]) -> int:
@@ -53,6 +55,14 @@ def matches(item: list[bytes], text: list[bytes]) -> float:
     return common_subsequence(item, text) / len(item) if found >= MIN_ANSWER * len(answer) else 0.0
 
 
+def parts(item: list[bytes]) -> list[list[bytes]]:
+    """What an item is searched by: itself, or overlapping parts if it is over two passages long."""
+    size = 2 * STEP
+    if len(item) <= 2 * size:
+        return [item]
+    return [item[at:at + size] for at in [*range(0, len(item) - size, STEP), len(item) - size]]
+
+
 def lay_out(texts: list[list[bytes]], terms: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place and number of every known term in a row of texts, and the place where each text starts.
 
@@ -184,16 +194,19 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     having = add_up(located, lambda _, t: np.bincount(t, minlength=len(terms)).astype(float), (len(terms),), len(terms))
     weights = np.log((total + 1) / (having + 1)) + 1e-3
     space = latent_space(located, weights)
-    pairs = sorted({i * len(terms) + terms[w] for i, (_, words) in enumerate(items) for w in words if w in terms})
+    searched = [(i, part) for i, (_, words) in enumerate(items) for part in parts(words)]
+    whole = np.array([i for i, _ in searched])
+    pairs = sorted({i * len(terms) + terms[w] for i, (_, part) in enumerate(searched) for w in part if w in terms})
     item_terms = np.array(pairs, np.int64)
-    vectors = np.zeros((len(items), space.shape[1]))
+    vectors = np.zeros((len(searched), space.shape[1]))
     owners, known = np.divmod(item_terms, len(terms))
     np.add.at(vectors, owners, weights[known, None] * space[known])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-    model = spark.sparkContext.broadcast(((space * weights[:, None]).astype(np.float32), vectors.astype(np.float32), weights**2, item_terms))
+    model = spark.sparkContext.broadcast(((space * weights[:, None]).astype(np.float32), vectors.astype(np.float32), weights**2, item_terms, whole))
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (terms, items), (projection, vectors, squares, item_terms) = shared.value, model.value
+        (terms, items), (projection, vectors, squares, item_terms, whole) = shared.value, model.value
+        block = min(max(BLOCK_CELLS // len(vectors), 1), 4096)
         for batch in batches:
             for part in stretches(batch["text"]):
                 texts = [lower_words(t) for t in batch["text"][part]]
@@ -203,13 +216,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 sums /= np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
                 best: dict[tuple[int, int], float] = {}
                 firsts = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), rows.size)
-                for first in range(0, len(at), 4096):
-                    near, item = np.nonzero(sums[first:first + 4096] @ vectors.T >= MIN_LATENT)
+                for first in range(0, len(at), block):
+                    near, item = np.nonzero(sums[first:first + block] @ vectors.T >= MIN_LATENT)
                     near += first
                     close = cosines(near, item, firsts, having, squares, item_terms) >= MIN_COSINE
-                    for row, number in zip(near[close].tolist(), item[close].tolist()):
+                    for row, number in sorted(set(zip(near[close].tolist(), whole[item[close]].tolist()))):
                         place = int(at[row]) * STEP
                         text = int(np.searchsorted(starts, place + STEP, "right")) - 1
+                        if best.get((text, number)) == 1.0:
+                            continue
                         start, words = place - int(starts[text]), items[number][1]
                         share = matches(words, texts[text][max(start - len(words), 0):start + 2 * STEP + len(words)])
                         if share >= MIN_ORDERED:
