@@ -31,6 +31,7 @@ MIN_COSINE = 0.42  # and of its TF-IDF vectors that leaves it one
 MIN_ORDERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_WORDS = 8
+MIN_TERMS = 8  # words by which an item or part is searched at least, if it has so many
 MAX_ITEMS = 100_000
 BLOCK_CELLS = 1 << 25  # cosines held at once
 
@@ -63,6 +64,19 @@ def parts(item: list[bytes]) -> list[list[bytes]]:
     return [item[at:at + size] for at in [*range(0, len(item) - size, STEP), len(item) - size]]
 
 
+def search_terms(items: list[list[bytes]]) -> list[bytes]:
+    """The words by which different items are searched.
+
+    Function words, found in many items, tell nothing about one. But items may
+    also share a reading passage or a template, so the rarest words of each part
+    stay if it would have too few.
+    """
+    spread = Counter(w for words in items for w in set(words))
+    kept = {w for w, n in spread.items() if n <= max(0.02 * len(items), 3)}
+    short = [own for words in items for part in parts(words) if len((own := set(part)) & kept) < MIN_TERMS]
+    return sorted(kept.union(*(sorted(own, key=lambda w: (spread[w], w))[:MIN_TERMS] for own in short)))
+
+
 def lay_out(texts: list[list[bytes]], terms: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Place and number of every known term in a row of texts, and the place where each text starts.
 
@@ -171,15 +185,15 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = benchmark.select("item_id", "text").limit(MAX_ITEMS + 1).collect()
     if len(rows) > MAX_ITEMS:
         raise ValueError(f"the benchmark has more than {MAX_ITEMS} items; search it in parts")
-    items = [(r["item_id"], w) for r in rows if (w := lower_words(r["text"]))]
+    same: dict[tuple[bytes, ...], list[int]] = {}
+    for r in rows:
+        if words := lower_words(r["text"]):
+            same.setdefault(tuple(words), []).append(r["item_id"])
+    items = [(ids, list(words)) for words, ids in same.items()]
     result = "doc_id bigint, item_id bigint, match double"
     if not items:
         return spark.createDataFrame([], result)
-    # Function words, found in many items, tell nothing about one. A short
-    # benchmark keeps all its words.
-    spread = Counter(w for _, words in items for w in set(words))
-    names = sorted(w for w, n in spread.items() if n <= max(0.02 * len(items), 3))
-    terms = {w: i for i, w in enumerate(names or sorted(spread))}
+    terms = {w: i for i, w in enumerate(search_terms([words for _, words in items]))}
     shared = spark.sparkContext.broadcast((terms, items))
 
     def locate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -230,7 +244,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                         if share >= MIN_ORDERED:
                             best[text, number] = max(share, best.get((text, number), 0.0))
                 ids = batch["doc_id"][part].astype("Int64").array
-                out = [(ids[text], items[item][0], share) for (text, item), share in best.items()]
+                out = [(ids[text], item_id, share) for (text, item), share in best.items() for item_id in items[item][0]]
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "match"]).astype({"doc_id": "Int64"})
 
     found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(search, result)
