@@ -1,16 +1,19 @@
 """Rule-based quality filter whose cutoffs keep a promise about good documents.
 
-Signals are counted with column expressions only. For every stratum and rule
-the lowest cutoff is chosen for which labelled documents prove that few good
-ones are rejected: the exact binomial probability of seeing so few rejections,
-if the true rate were above its limit, is below the error allowed for one test.
-The limit is shared out over the rules and the error over all tests made
-(Bonferroni), so all promises hold together with the stated confidence.
+Signals are counted with column expressions only. In every stratum the rules'
+cutoffs are tightened step by step, as long as labelled documents prove that few
+good ones are rejected by all rules together: the exact binomial probability of
+seeing so few rejections, if the true rate were above the limit, is below the
+error allowed. As the steps are fixed beforehand and end at the first failure,
+they share one error (fixed-sequence testing), so that a few hundred labels are
+enough for a small stratum. The error is only split over strata and over the
+orders in which rules are tightened, and all promises hold together with the
+stated confidence.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from idcensus.llm.corpus import WORD_SEPARATORS
@@ -28,6 +31,8 @@ RULES = {
     "chars_per_word": ("word_chars / greatest(n_words, 1)", (8.0, 10.0, 12.0, 15.0, 20.0)),
 }
 
+BASE_FAILED = "n_words < 50 OR 100 * n_repeat_words > 50 * n_words"
+
 
 def signals(docs: DataFrame, stratum: str = "lang") -> DataFrame:
     """Counts of every whole text; a null text has no words, lines or symbols.
@@ -76,25 +81,53 @@ def binomial_cdf(k: Column, n: Column, p: float) -> Column:
     return F.when(k < n * p, total).otherwise(F.lit(1.0))
 
 
+def step_orders() -> list[list[tuple[str, float]]]:
+    """Orders in which cutoffs are tightened: rule by rule, loose to strict, each time with another rule first."""
+    rules = list(RULES)
+    return [[(rule, cutoff) for rule in rules[i:] + rules[:i] for cutoff in sorted(RULES[rule][1], reverse=True)]
+            for i in range(len(rules))]
+
+
 def safe_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.02,
                  error: float = 0.05) -> DataFrame:
     """The lowest safe cutoff per ``stratum`` and ``rule``; no row where none is proven safe.
 
-    ``labels`` has ``doc_id`` and ``quality``; rows with quality 1 are the good
-    documents that count. In each stratum at most ``max_rejected`` of them are
-    rejected by all rules together, with probability ``1 - error`` at least.
+    ``labels`` has ``doc_id`` and ``quality``; rows with quality 1 are good
+    documents. In each stratum at most ``max_rejected`` of those that pass the base
+    rule are rejected by all cutoffs together, with probability ``1 - error`` at
+    least. Of the orders of tightening, all of them safe, a stratum takes the one
+    that rejects most documents of quality 0.
     """
-    good = labels.where("quality = 1").select(F.col("doc_id").alias("_good")).distinct()
-    rows = measured.join(good, measured["doc_id"] == good["_good"], "left_semi")
-    tests = F.explode(F.array(*[
-        F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"), (F.expr(value) > cutoff).alias("rejected"))
-        for rule, (value, cutoffs) in RULES.items() for cutoff in cutoffs]))
-    counted = rows.select("stratum", tests.alias("t")).groupBy("stratum", "t.rule", "t.cutoff").agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("t.rejected").alias("k"))
-    made = counted.agg(F.count(F.lit(1)).alias("tests"))
-    chance = binomial_cdf(F.col("k"), F.col("n"), max_rejected / len(RULES))
-    proven = counted.join(F.broadcast(made)).where(chance * F.col("tests") <= error)
-    return proven.groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    orders = step_orders()
+    known = labels.where("quality IN (0, 1)").groupBy(F.col("doc_id").alias("_known")).agg(
+        F.max(F.col("quality") == 1).alias("good"))
+    rows = measured.where(f"NOT ({BASE_FAILED})").join(known, F.col("doc_id") == F.col("_known"))
+    # A document rejected at one step stays so at all later ones; 0 stands for none.
+    firsts = F.explode(F.array(*[
+        F.struct(F.lit(i).alias("order"), F.array_position(
+            F.array(*[F.expr(RULES[rule][0]) > cutoff for rule, cutoff in steps]), True).alias("first"))
+        for i, steps in enumerate(orders)]))
+    counted = rows.select("stratum", "good", firsts.alias("f")).groupBy("stratum", "f.order", "f.first").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
+    steps = F.array(*[F.array(*[F.struct(F.lit(at).alias("step"), F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff"))
+                                for at, (rule, cutoff) in enumerate(steps, 1)]) for steps in orders])
+    there = F.col("first").between(1, F.col("s.step"))
+    tests = counted.select("*", F.explode(F.get(steps, F.col("order"))).alias("s")).groupBy(
+        "stratum", "order", "s.step", "s.rule", "s.cutoff").agg(
+        F.sum("good").alias("n"), F.sum(F.when(there, F.col("good")).otherwise(0)).alias("k"),
+        F.sum(F.when(there, F.col("bad")).otherwise(0)).alias("bad"))
+    # Strata too small to prove anything need no share of the error.
+    provable = tests.where(F.pow(F.lit(1 - max_rejected), "n") <= error / len(orders))
+    made = provable.agg(F.count_distinct(F.struct("stratum")).alias("strata"))
+    chance = binomial_cdf(F.col("k"), F.col("n"), max_rejected)
+    failed = chance * F.col("strata") * len(orders) > error
+    so_far = Window.partitionBy("stratum", "order").orderBy("step")
+    safe = provable.join(F.broadcast(made)).withColumn("failed", F.max(failed).over(so_far)).where("NOT failed")
+    taken = safe.groupBy("stratum", "order").agg(
+        F.max("bad").alias("bad"), F.max("step").alias("step"), F.collect_list(F.struct("rule", "cutoff")).alias("cutoffs"))
+    best = taken.groupBy("stratum").agg(F.max_by("cutoffs", F.struct("bad", "step", -F.col("order"))).alias("cutoffs"))
+    return best.select("stratum", F.explode("cutoffs").alias("c")).groupBy("stratum", "c.rule").agg(
+        F.min("c.cutoff").alias("cutoff"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02,
@@ -113,6 +146,6 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejecte
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs"))
     rows = measured.join(cutoffs, measured["stratum"].eqNullSafe(cutoffs["_stratum"]), "left")
     above = [F.coalesce(F.expr(value) > F.col("cutoffs")[rule], F.lit(False)) for rule, (value, _) in RULES.items()]
-    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = F.expr(BASE_FAILED)
     return rows.withColumn("base_failed", failed).withColumn(
         "kept", ~failed & ~F.array_contains(F.array(*above), True)).drop("_stratum", "cutoffs")
