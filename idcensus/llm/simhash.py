@@ -183,12 +183,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def one_per_group(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` without near duplicates: of each group the row with the smallest ``doc_id`` stays.
 
-    All columns are kept. Of repeated rows with that ``doc_id`` one stays. Rows
-    without a ``doc_id`` count as repeats of one row, and give way to any other
-    row of their group.
+    All columns are kept. Rows are told apart by keys of their own, so different
+    texts stay even if they share a ``doc_id`` or have none. A row without one
+    gives way to any other row of its group.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    first = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    first = first.select(F.col("doc_id").alias("_first")).distinct()
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
-    return kept.dropDuplicates(["doc_id"])
+    ensure_checkpoint_dir(docs.sparkSession)
+    # The checkpoint fixes the keys.
+    keyed = docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")).checkpoint()
+    texts = keyed.select(F.col("row").alias("doc_id"), F.col("doc.text").alias("text"))
+    groups = near_duplicates(texts, shingle_words, max_distance).select(F.col("doc_id").alias("row"), "component_id")
+    ids = keyed.select("row", F.col("doc.doc_id").alias("doc_id"))
+    first = groups.join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")).alias("first"))
+    return keyed.join(first.select("first.row"), "row", "left_semi").select("doc.*")

@@ -79,5 +79,12 @@ def test_one_document_of_each_group_stays(documents):
         (False, 0), (False, 2), (False, 7), (True, 0)]
 
 
+def test_different_texts_stay_under_one_or_no_id(documents):
+    texts = ["one text of some words", "quite another line of words here", "and a third that is like neither"]
+    docs = documents(*[(i, t + end) for i, end in ((None, " none"), (7, " seven")) for t in texts], (None, texts[0] + " seven"))
+    kept = [(r["doc_id"], r["text"]) for r in simhash.one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(i, t + end) for i, end in ((None, " none"), (7, " seven")) for t in texts], key=str)
+
+
 def test_empty_table(documents):
     assert simhash.near_duplicates(documents("a").limit(0)).count() == 0
