@@ -1,7 +1,7 @@
 """Ready-made corpus jobs over a folder of input tables.
 
 Each function takes a ``SparkSession`` and a folder with the Parquet tables
-``documents``, ``labels`` and ``benchmark`` and returns a ``DataFrame``. Jobs
+``documents``, ``labels``, ``benchmark`` and ``embeddings`` and returns a ``DataFrame``. Jobs
 that write put their outputs in a fresh folder under the session's shared
 checkpoint folder. Tokenizer files are taken from ``TOKENIZER_DIR``.
 """
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 from idcensus.llm import (
     decontaminate,
+    fill_in_middle,
+    hard_negatives,
     language,
     lm_scoring,
     pieces,
@@ -23,6 +25,7 @@ from idcensus.llm import (
     quality_rules,
     sharding,
     simhash,
+    source_mixing,
     token_counts,
     token_store,
 )
@@ -99,3 +102,23 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Probability that each document is of good quality; 0.3 and more counts as good."""
     scored = quality_classifier.score(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
     return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every 50th vector; every 7th vector carries the next label as noise."""
+    rows = read_table(spark, data_dir, "embeddings")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine(rows.withColumn("label", label), F.col("vec_id") % 50 == 0)
+
+
+def middle_last_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checksums of each document with its middle moved to the end, and of the text restored from it."""
+    rows = fill_in_middle.transform(read_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(fill_in_middle.restore(), 256).alias("restored_sha256"))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of all sources, weighted 3, 1 and 2 in turn, takes from each document."""
+    rows = source_mixing.mix(read_table(spark, data_dir, "documents"))
+    return rows.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
