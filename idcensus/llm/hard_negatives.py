@@ -16,7 +16,6 @@ from __future__ import annotations
 
 import heapq
 import pickle
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -25,9 +24,9 @@ from pyspark.sql import functions as F
 
 from idcensus.session import ensure_checkpoint_dir
 
-BLOCK_ROWS = 16_384  # candidates in one tree
-CHUNK_ROWS = 1_024  # anchors that meet a tree in one task
-LEAF_ROWS = 256
+BLOCK_ROWS = 32_768  # candidates in one tree
+CHUNK_ROWS = 512  # anchors that meet a tree in one task
+LEAF_ROWS = 1_024
 FAN_OUT = 16
 ANY_SCORE = (-(1 << 62), 1 << 62)
 
@@ -78,52 +77,54 @@ class CoverTree:
         np.maximum.at(radii, owner, np.sqrt(nearest))
         return owner, radii, centres
 
-    def _bounds(self, centres: np.ndarray, radii: np.ndarray, query: np.ndarray, length: float) -> tuple[np.ndarray, np.ndarray]:
-        """Lowest and highest score that each ball can hold, with room for rounding."""
-        score = centres @ query
-        distance = np.sqrt(np.maximum(length * length + self.square - 2 * score, 0))
-        half = radii * radii / 2
-        # Both the query's length and its distance from the centre limit how much the radius can matter.
-        high = score + np.minimum(length * radii, np.where(distance > radii, distance * radii - half, np.inf))
-        low = score - np.minimum(length * radii, distance * radii + half)
+    def _bounds(self, centres: np.ndarray, radii: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Lowest and highest score that each ball can hold for each vector, with room for rounding."""
+        score = centres @ asked.T
+        square = (asked * asked).sum(axis=1)
+        distance = np.sqrt(np.maximum(square + self.square - 2 * score, 0))
+        radii = radii[:, None]
+        half, reach = radii * radii / 2, np.sqrt(square) * radii
+        # Both the vector's length and its distance from the centre limit how much the radius can matter.
+        high = score + np.minimum(reach, np.where(distance > radii, distance * radii - half, np.inf))
+        low = score - np.minimum(reach, distance * radii + half)
         return low - 0.5, high + 0.5
 
-    def search(self, query: np.ndarray, label: int, same: bool, windows: list[tuple[int, int]], want: int) -> list[list[tuple[int, int]]]:
-        """For each window, the ``want`` best (negative score, id) of rows with or without the label."""
-        found: list[list[tuple[int, int]]] = [[] for _ in windows]
-        floors = np.array([low for low, _ in windows], np.float64)
-        ceilings = np.array([high for _, high in windows], np.float64)
-        length = float(np.sqrt(query @ query))
-        heap = [(-np.inf, -np.inf, 0)]
+    def search(self, asked: np.ndarray, labels: np.ndarray, same: bool, low: np.ndarray, high: np.ndarray,
+               want: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each vector asked for, the ``want`` best rows with or without its label and a score from ``low`` to ``high``.
+
+        Returns positions in ``asked``, negative scores and ids. The vectors go down the
+        tree together, each only to the nodes that can still hold something for it.
+        """
+        floors, high = low.astype(np.float64), high.astype(np.float64)  # a score below the floor comes too late
+        best = np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64)
+        everyone = np.arange(len(asked))
+        heap = [(-np.inf, 0, everyone, np.full(len(asked), -np.inf), np.full(len(asked), np.inf))]
         while heap:
-            high, low, at = heapq.heappop(heap)
-            reached = (floors <= -high) & (ceilings >= low) & (floors <= ceilings)
-            if not reached.any():
+            _, at, who, lowest, highest = heapq.heappop(heap)
+            who = who[(highest >= floors[who]) & (lowest <= high[who]) & (floors[who] <= high[who])]
+            if not who.size:
                 continue
-            node = self.nodes[at]
-            if len(node) == 3:
-                centres, radii, child = node
-                lows, highs = self._bounds(centres, radii, query, length)
-                useful = (highs >= floors.min()) & (lows <= ceilings.max())
-                for i in np.flatnonzero(useful).tolist():
-                    heapq.heappush(heap, (-highs[i], lows[i], child + i))
+            if len(self.nodes[at]) == 3:
+                centres, radii, child = self.nodes[at]
+                for i, (lowest, highest) in enumerate(zip(*self._bounds(centres, radii, asked[who]))):
+                    heapq.heappush(heap, (-highest.max(), child + i, who, lowest, highest))
                 continue
-            scores = self.points[node[0]:node[1]] @ query
-            fits = ((self.labels[node[0]:node[1]] == label) == same) & (scores >= floors[reached].min()) & (scores <= ceilings[reached].max())
-            rows = np.flatnonzero(fits)
-            if not rows.size:
-                continue
-            rows = rows[np.argsort(-scores[rows], kind="stable")]  # rows of a leaf lie in the order of their ids
-            falling = -scores[rows]
-            for w in np.flatnonzero(reached).tolist():
-                first = int(np.searchsorted(falling, -ceilings[w]))
-                last = int(np.searchsorted(falling, -floors[w], "right"))
-                if first < last:
-                    new = rows[first:min(last, first + want)]
-                    found[w] = heapq.nsmallest(want, found[w] + list(zip((-scores[new]).astype(np.int64).tolist(), self.ids[node[0] + new].tolist())))
-                    if len(found[w]) == want:
-                        floors[w] = -found[w][-1][0]
-        return found
+            first, last = self.nodes[at]
+            scores = self.points[first:last] @ asked[who].T
+            fits = (scores >= floors[who]) & (scores <= high[who]) & ((self.labels[first:last, None] == labels[who]) == same)
+            row, column = np.nonzero(fits)
+            if row.size:
+                new = who[column], -scores[row, column], self.ids[first + row]
+                best = tuple(map(np.concatenate, zip(best, new)))
+                order = np.lexsort(best[::-1])
+                starts = np.searchsorted(best[0][order], everyone)
+                place = np.arange(len(order)) - starts[best[0][order]]
+                order, place = order[place < want], place[place < want]
+                best = tuple(column[order] for column in best)
+                full = place == want - 1
+                floors[best[0][full]] = -best[1][full]
+        return best
 
 
 def usable_rows(rows: DataFrame, scale: int) -> DataFrame:
@@ -152,14 +153,14 @@ def search_trees(trees: DataFrame, blocks: int, queries: DataFrame, chunks: int,
     and highest scores; ``same`` asks for rows of the query's label or of all others.
     """
     def run(tree: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        rows = []
-        if len(tree):
-            own = pickle.loads(tree["tree"].iloc[0])
-            for query, label, vec, windows in zip(asked["query"], asked["label"], asked["vec"], asked["windows"]):
-                spans = [(w["low"], w["high"]) for w in windows]
-                found = own.search(np.asarray(vec, np.float64), label, same, spans, want)
-                rows += [(query, w, -score, vec_id) for w, best in enumerate(found) for score, vec_id in best]
-        return pd.DataFrame(rows, columns=["query", "window", "score", "vec_id"])
+        windows = [(i, w, span["low"], span["high"]) for i, spans in enumerate(asked["windows"]) for w, span in enumerate(spans)]
+        if not len(tree) or not windows:
+            return pd.DataFrame(columns=["query", "window", "score", "vec_id"], dtype="int64")
+        of, window, low, high = np.array(windows, np.int64).T
+        vectors, labels = np.stack(asked["vec"].to_list()).astype(np.float64), asked["label"].to_numpy()
+        place, score, vec_id = pickle.loads(tree["tree"].iloc[0]).search(vectors[of], labels[of], same, low, high, want)
+        return pd.DataFrame({"query": asked["query"].to_numpy()[of[place]], "window": window[place],
+                             "score": (-score).astype(np.int64), "vec_id": vec_id})
 
     def numbers(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))

@@ -58,10 +58,11 @@ def test_empty_table(spark):
     assert mine(spark.createDataFrame([], ROWS), F.col("vec_id") % 5 == 0).collect() == []
 
 
-def test_tree_skips_nodes_outside_the_window():
+def test_tree_skips_nodes_outside_the_window(monkeypatch):
     random = np.random.default_rng(5)
     centres = np.eye(8, dtype=np.int64) * 1000
     vectors = centres[np.arange(4000) % 8] + random.integers(-20, 20, (4000, 8))
+    monkeypatch.setattr(hard_negatives, "LEAF_ROWS", 100)
     tree = CoverTree(np.arange(4000), np.arange(4000) % 2, vectors)
     seen = []
     points = tree.points
@@ -73,8 +74,8 @@ def test_tree_skips_nodes_outside_the_window():
 
     tree.points = Counted()
     query = centres[0].astype(float)
-    best = tree.search(query, 0, False, [(0, 500_000)], 3)[0]
+    _, scores, ids = tree.search(query[None], np.array([0]), False, np.array([0]), np.array([500_000]), 3)
     score = vectors @ centres[0]
     fits = [i for i in range(4000) if i % 2 == 1 and 0 <= score[i] <= 500_000]
-    assert best == sorted((-int(score[i]), i) for i in fits)[:3]
+    assert list(zip(scores.tolist(), ids.tolist())) == sorted((-int(score[i]), i) for i in fits)[:3]
     assert 0 < sum(seen) < 4000
