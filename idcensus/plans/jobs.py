@@ -16,7 +16,21 @@ from pyspark.sql import functions as F
 
 from idcensus.functions.dates import normalize_run_date
 from idcensus.operators import sketches, transforms
-from idcensus.plans import clusters, daily, exports, history, labels, reports
+from idcensus.plans import (
+    cluster_updates,
+    clusters,
+    daily,
+    exports,
+    history,
+    labels,
+    links,
+    overlap,
+    release,
+    repair,
+    reports,
+    risk,
+    shifts,
+)
 from idcensus.schemas import DEMOGRAPHICS, NEW_LABELS
 from idcensus.session import ensure_checkpoint_dir, work_path
 from idcensus.sources import sinks, tables
@@ -400,3 +414,56 @@ def pseudonymous_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return history.pseudonymous_demographics(
         reports.all_day_demographics(cert_info(spark, data_dir)), secrets.token_hex())
+
+
+def linked_device_at_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every certification record with the device its account was linked to at the time."""
+    return links.linked_device_at_update(cert_info(spark, data_dir), device_uid(spark, data_dir))
+
+
+def range_overlap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Identities that the days before and since each day share, from stored daily summaries."""
+    folder = work_path(spark, "daily-summaries")
+    overlap.daily_summaries(cert_info(spark, data_dir)).write.parquet(folder)
+    days = [row["stat_date"] for row in cert_info(spark, data_dir).select("stat_date").distinct().collect()]
+    return overlap.range_overlaps(spark.read.parquet(folder), overlap.before_and_since(days))
+
+
+def cluster_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Account clusters of the days before 20171220 that this day's links joined."""
+    cert, devices = cert_info(spark, data_dir), device_uid(spark, data_dir)
+    out, earlier = work_path(spark, "clusters"), F.col("stat_date") < RUN_DATE
+    tables_before = cluster_updates.add_links(cluster_updates.ClusterTables.empty(spark),
+                                              cluster_updates.account_keys(cert.where(earlier), devices.where(earlier)))
+    tables_before.write(f"{out}/before")
+    before = cluster_updates.ClusterTables.read(spark, f"{out}/before")
+    day = cluster_updates.account_keys(filter_snapshot(cert, RUN_DATE), filter_snapshot(devices, RUN_DATE))
+    cluster_updates.add_links(before, day).write(f"{out}/after")
+    after = cluster_updates.ClusterTables.read(spark, f"{out}/after")
+    return cluster_updates.merged_clusters(before.accounts, after.accounts)
+
+
+def repair_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mistyped identity pairs with the one valid identity that is at most one character away."""
+    return repair.repair_identities(cert_info(spark, data_dir))
+
+
+def account_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely each account is tied to devices used by people of both sexes."""
+    return risk.account_risk(cert_info(spark, data_dir))
+
+
+def anonymous_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current demographics as groups of at least 10 people."""
+    return release.anonymous_groups(reports.latest_per_identity(reports.all_day_demographics(cert_info(spark, data_dir))))
+
+
+def private_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Men and women per day with a privacy budget of 1."""
+    cert = cert_info(spark, data_dir)
+    return release.private_daily_counts(reports.all_day_demographics(cert), cert.select("stat_date"))
+
+
+def reject_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per reject reason, the day from which its share changed."""
+    return shifts.reject_share_shift(cert_info(spark, data_dir))

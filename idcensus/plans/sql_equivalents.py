@@ -597,6 +597,45 @@ SELECT {_DEMO_COLS}, '20171220' AS stat_date FROM demo
 
 OVERWRITE_TABLE_SEQUENCE_SQL = NEW_LABELS_SQL
 
+LINKED_DEVICE_AT_UPDATE_SQL = f"""
+WITH links AS (
+  SELECT uid, stat_date AS link_date, min({_trim('imei')}) AS linked_imei
+  FROM device_uid WHERE uid IS NOT NULL AND imei IS NOT NULL GROUP BY ALL
+)
+SELECT user_id, imei, stat_date, update_time, link_date, linked_imei
+FROM cert_info ASOF LEFT JOIN links ON user_id = uid AND strftime(update_time, '%Y%m%d') >= link_date
+"""
+
+_AS_TYPED = {part: _trim(f"translate({part}, '０１２３４５６７８９', '0123456789')")
+             for part in ("first_id_number", "second_id_number")}
+
+# DuckDB's distance counts bytes, so each character beyond ASCII becomes a single one.
+_ASCII = {text: rf"regexp_replace({text}, '[^\x00-\x7F]', chr(1), 'g')" for text in ("first_t", "v.first_id_number")}
+_DISTANCE = f"levenshtein({_ASCII['first_t']}, {_ASCII['v.first_id_number']})"
+
+# Every lost pair is compared with every valid identity of the same second part.
+REPAIR_IDENTITIES_SQL = f"""
+WITH {_decoded('', '2017', dedup=False)},
+valid AS (SELECT DISTINCT first_id_number, second_id_number FROM decoded WHERE reject_reason IS NULL),
+lost AS (
+  SELECT first_id_number, second_id_number FROM cert_info WHERE NOT {DIGIT_RULE}
+  UNION ALL
+  SELECT raw_first_id_number, raw_second_id_number FROM decoded WHERE reject_reason IN ('short_id', 'bad_birth_year')
+),
+typed AS (
+  SELECT first_id_number AS raw_first_id, second_id_number AS raw_second_id, {_AS_TYPED['first_id_number']} AS first_t,
+         {_AS_TYPED['second_id_number']} AS second_t, count(*) AS record_count
+  FROM lost WHERE first_id_number IS NOT NULL AND second_id_number IS NOT NULL GROUP BY ALL
+),
+fits AS (
+  SELECT t.*, v.*, {_DISTANCE} AS distance
+  FROM typed t JOIN valid v ON v.second_id_number = coalesce(CAST({_int('second_t')} AS VARCHAR), second_t)
+  WHERE {_DISTANCE} <= 1
+)
+SELECT raw_first_id, raw_second_id, first_id_number, second_id_number, record_count FROM fits
+QUALIFY distance = 0 OR count(*) OVER (PARTITION BY raw_first_id, raw_second_id) = 1
+"""
+
 # Query name -> SQL computing the same rows (compared as multisets).
 EQUIVALENT_SQL: dict[str, str] = {
     "daily_demographics": DAILY_DEMOGRAPHICS_SQL,
@@ -645,6 +684,8 @@ EQUIVALENT_SQL: dict[str, str] = {
     "overwrite_partition_sequence": DEMOGRAPHICS_TEXT_ROUNDTRIP_SQL,
     "overwrite_table_sequence": OVERWRITE_TABLE_SEQUENCE_SQL,
     "filter_digit_prefix": FILTER_DIGIT_PREFIX_SQL,
+    "linked_device_at_update": LINKED_DEVICE_AT_UPDATE_SQL,
+    "repair_identities": REPAIR_IDENTITIES_SQL,
     "stream_demographics": BACKFILL_DEMOGRAPHICS_SQL,
     "stream_funnel_counts": STREAM_FUNNEL_COUNTS_SQL,
     "stream_new_labels": STREAM_NEW_LABELS_SQL,
