@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -32,7 +33,8 @@ MIN_ORDERED = 0.6
 MIN_ANSWER = 0.5
 ANSWER_WORDS = 8
 MIN_TERMS = 8  # words by which an item or part is searched at least, if it has so many
-MAX_ITEMS = 100_000
+PART_ITEMS = 100_000  # benchmark rows that are broadcast at once
+MIN_ITEM_WORDS = 8
 BLOCK_CELLS = 1 << 25  # cosines held at once
 
 
@@ -172,22 +174,31 @@ def latent_space(frame: DataFrame, weights: np.ndarray, rank: int = RANK, seed:
     return basis @ vectors[:, ::-1][:, np.sort(values)[::-1] > 1e-9 * max(values.max(initial=0), 1e-300)]
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, part_items: int = PART_ITEMS) -> DataFrame:
     """Benchmark items in documents: ``doc_id``, ``item_id`` and the best ``match``.
 
-    ``benchmark`` has ``item_id`` and ``text``; it is broadcast, so it may have at
-    most ``MAX_ITEMS`` rows. ``match`` is the share of the item's words found in
-    order. Null and empty texts and items match nothing. Rows with equal
-    ``doc_id`` and ``item_id`` become one.
+    ``benchmark`` has ``item_id`` and ``text``. It is broadcast in parts of about
+    ``part_items`` rows, and each part is searched for in all documents. ``match`` is the share of
+    the item's words found in order. Items of fewer than ``MIN_ITEM_WORDS`` words match
+    nothing, as any text can hold them by chance; null and empty ones are among
+    them. Null and empty texts match nothing either, and very long ones are read whole. Rows with equal
+    ``doc_id`` and ``item_id`` become one. Other columns are ignored, and an empty
+    table on either side gives an empty result.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
+    parts = benchmark.count() // part_items + 1
+    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
+    found = [find_part(docs, benchmark.where(part == i)) for i in range(parts)]
+    return reduce(DataFrame.unionByName, found).groupBy("doc_id", "item_id").agg(F.max("match").alias("match"))
+
+
+def find_part(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """``find_items`` for items that fit in memory; a document's matches may be spread over rows."""
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = benchmark.select("item_id", "text").limit(MAX_ITEMS + 1).collect()
-    if len(rows) > MAX_ITEMS:
-        raise ValueError(f"the benchmark has more than {MAX_ITEMS} items; search it in parts")
+    rows = benchmark.select("item_id", "text").collect()
     same: dict[tuple[bytes, ...], list[int]] = {}
     for r in rows:
-        if words := lower_words(r["text"]):
+        if len(words := lower_words(r["text"])) >= MIN_ITEM_WORDS:
             same.setdefault(tuple(words), []).append(r["item_id"])
     items = [(ids, list(words)) for words, ids in same.items()]
     result = "doc_id bigint, item_id bigint, match double"
@@ -247,5 +258,4 @@ def find_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
                 out = [(ids[text], item_id, share) for (text, item), share in best.items() for item_id in items[item][0]]
                 yield pd.DataFrame(out, columns=["doc_id", "item_id", "match"]).astype({"doc_id": "Int64"})
 
-    found = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(search, result)
-    return found.groupBy("doc_id", "item_id").agg(F.max("match").alias("match"))
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInPandas(search, result)

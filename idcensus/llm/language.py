@@ -21,7 +21,6 @@ from idcensus.llm.corpus import WORD_SEPARATORS, held_out, stretches
 from idcensus.llm.tokenizers import per_worker
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 # Longer words are read in stretches of this many bytes.
 STRETCH = 24
 WORD = re.compile(rb"[^\x20\x09-\x0D]{1,%d}" % STRETCH)
@@ -187,7 +186,7 @@ def train(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> ByteTagg
     Documents held out by ``held_out(4, 2)`` are never used. None if no document
     has both a language and words.
     """
-    usable = docs.where(~held_out(4, 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    usable = docs.select("doc_id", "lang", "text").where(~held_out(4, 2) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     place = F.pmod(F.xxhash64("doc_id"), F.lit(sample_documents))
     picked = usable.groupBy("lang", place.alias("place")).agg(F.min("doc_id").alias("_id")).select("_id")
     words = F.slice(F.shuffle(F.split("text", WORD_SEPARATORS), 1), 1, SAMPLE_WORDS)
@@ -213,7 +212,8 @@ def language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Colum
     Learns from ``doc_id``, ``text`` and ``lang`` of ``docs``, without those held
     out; predictions use the whole text only. ``score`` is the mean probability of
     the language. Texts that are null or have no letter, and all texts if there
-    was nothing to learn from, are ``und`` with score 0.
+    was nothing to learn from, are ``und`` with score 0; ``½`` and ``²`` are no letters.
+    Very long texts are read whole, an empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, sample_documents))
 
@@ -224,7 +224,7 @@ def language(docs: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Colum
         for batch in batches:
             out = [(UNKNOWN, 0.0)] * len(batch)
             for part in stretches(batch):
-                texts = {i: t for i, t in enumerate(batch[part], part.start) if reader and t and LETTER.search(t)}
+                texts = {i: t for i, t in enumerate(batch[part], part.start) if reader and t and any(map(str.isalpha, t))}
                 for i, total in zip(texts, reader.text_sums(texts.values()) if texts else ()):
                     best = int(total.argmax())
                     out[i] = model.languages[best], min(total[best] / total.sum(), 1.0)

@@ -85,6 +85,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
     picked = usable.select(F.col("doc_id").alias("_id"), F.col("quality").alias("_label")).orderBy(
         F.xxhash64("doc_id"), "doc_id", "quality").limit(sample_rows)
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), F.col("doc_id") == F.col("_id"))
+    # Of repeated ids one text counts, so that no more rows than labels are left.
+    rows = rows.groupBy("doc_id", "_label").agg(F.min("text").alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -92,7 +94,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                                 "found": [features(t).tobytes() for t in batch["text"]]})
 
     found = rows.select("doc_id", "text", F.col("_label").cast("int")).mapInPandas(
-        run, "doc_id bigint, label int, found binary").limit(2 * sample_rows).collect()
+        run, "doc_id bigint, label int, found binary").collect()
     found.sort(key=lambda r: (r["doc_id"], r["label"], bytes(r["found"])))
     return fit([np.frombuffer(r["found"], np.int32) for r in found], np.array([r["label"] for r in found], int))
 
@@ -101,7 +103,8 @@ def quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS)
     """A column for frames with ``text``: the probability that the whole text is of quality 1.
 
     Learns from ``labels`` (``doc_id``, ``quality``) and the texts of ``docs``. Null
-    and empty texts get the score of a text without features.
+    and empty texts get the score of a text without features. Very long texts are read
+    whole, an empty table gives no rows, and other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(train(docs, labels, sample_rows))
 

@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -26,6 +28,7 @@ BLOCK_BYTES = 4 << 20
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_DOCUMENTS = 500
 LEVEL = 3
+RANGES = 100  # of ids that a read looks for, at most
 
 BLOCKS = ("part int, first_id bigint, last_id bigint, first_token bigint, hash string, "
           "id_bytes int, doc_ids array<bigint>, n_tokens array<bigint>, offsets array<bigint>, data binary")
@@ -122,9 +125,10 @@ def read_tokens(spark: SparkSession, target: str, doc_ids: Sequence[int] | None
     starts = per_part.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_start"))
     wanted = None if doc_ids is None else frozenset(doc_ids)
     if wanted is not None:
-        inside = [F.lit(i).between(F.col("first_id"), F.col("last_id")) | F.col("first_id").isNull()
-                  for i in wanted]
-        blocks = blocks.where(F.array_contains(F.array(*inside), True) if inside else F.lit(False))
+        # Plain comparisons, which Parquet can check against a row group's statistics.
+        runs = np.array_split(np.array(sorted(wanted), np.int64), min(len(wanted), RANGES)) if wanted else []
+        inside = [(F.col("first_id") <= int(r[-1])) & (F.col("last_id") >= int(r[0])) for r in runs]
+        blocks = blocks.where(reduce(or_, inside, F.col("first_id").isNull()) if inside else F.lit(False))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         digest, trained = shared.value
