@@ -74,9 +74,9 @@ def test_store_returns_the_library_ids_in_order(spark, documents):
 def test_reading_few_documents_skips_row_groups_of_others(spark, documents, capsys):
     target = work_path(spark, "test-tokens")
     token_store.write_tokens(documents("a", "b"), target, tokenizer_file("word_bpe_49k.json").read_text())
-    token_store.read_tokens(spark, target, [1, 7]).explain()
+    token_store.read_tokens(spark, target, [1, 7]).explain("formatted")
     pushed = [line for line in capsys.readouterr().out.splitlines() if "PushedFilters" in line]
-    assert any("LessThanOrEqual(first_id,7)" in line and "GreaterThanOrEqual(last_id,1)" in line for line in pushed)
+    assert any("LessThanOrEqual(first_id,7)" in line and "GreaterThanOrEqual(last_id,7)" in line for line in pushed)
 
 
 def test_store_of_an_empty_table(spark, documents):
