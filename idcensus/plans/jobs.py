@@ -256,9 +256,9 @@ def duplicate_rows_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.duplicate_rows_by_day(cert_info(spark, data_dir))
 
 
-def device_profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def linked_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account linked to a device on 20171220, with the device's demographics profile."""
-    return reports.device_profile_join(daily_demographics(spark, data_dir),
+    return reports.linked_device_profiles(daily_demographics(spark, data_dir),
                                        device_uid(spark, data_dir), RUN_DATE)
 
 

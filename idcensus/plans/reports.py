@@ -431,7 +431,7 @@ def duplicate_rows_by_day(cert: DataFrame) -> DataFrame:
     return out.withColumn("extra_copies", F.col("total_count") - F.col("distinct_count"))
 
 
-def device_profile_join(demographics: DataFrame, devices: DataFrame, day: str) -> DataFrame:
+def linked_device_profiles(demographics: DataFrame, devices: DataFrame, day: str) -> DataFrame:
     """Each account linked to a device on ``day``, with that device's demographics profile.
 
     One row per device-map row of the day whose imei, trimmed, carries

@@ -31,8 +31,8 @@ def _int(expr: str) -> str:
             f"THEN TRY_CAST({expr} AS INTEGER) END)")
 
 
-def _decoded(where: str, year: str, dedup: bool = True) -> str:
-    """CTEs ending in ``decoded``: one row per survivor (or record), decoded."""
+def _decoded(where: str, year: str, dedup: bool = True, day: str = "stat_date") -> str:
+    """CTEs ending in ``decoded``: one row per survivor (or record), decoded. ``day`` becomes its ``stat_date``."""
     if dedup:
         pick = """
 ranked AS (
@@ -48,7 +48,7 @@ picked AS (SELECT * FROM ranked WHERE rn = 1),"""
 picked AS (SELECT *, 1 AS raw_rows FROM filtered),"""
     return f"""
 filtered AS (
-  SELECT stat_date, imei, user_id, first_id_number, second_id_number
+  SELECT {day} AS stat_date, imei, user_id, first_id_number, second_id_number
   FROM cert_info
   WHERE {DIGIT_RULE}{(' AND ' + where) if where else ''}
 ),{pick}
@@ -221,7 +221,7 @@ FROM fresh GROUP BY imei
 HAVING count(*) FILTER (WHERE sex = 'male') > 0 AND count(*) FILTER (WHERE sex = 'female') > 0
 """
 
-DEVICE_PROFILE_JOIN_SQL = f"""
+LINKED_DEVICE_PROFILES_SQL = f"""
 WITH {_DEMO_CTE}
 SELECT p.imei, u.uid AS linked_uid, p.profile_rows, p.male_count, p.female_count,
        p.min_age, p.max_age
@@ -636,6 +636,19 @@ SELECT raw_first_id, raw_second_id, first_id_number, second_id_number, record_co
 QUALIFY distance = 0 OR count(*) OVER (PARTITION BY raw_first_id, raw_second_id) = 1
 """
 
+STREAM_SEX_CHANGE_ALERTS_SQL = f"""
+WITH {_decoded('', '2017', dedup=False, day='update_time')},
+timed AS (SELECT DISTINCT imei, gender, stat_date AS at FROM decoded WHERE reject_reason IS NULL AND stat_date IS NOT NULL)
+SELECT DISTINCT m.imei FROM timed m JOIN timed f ON m.imei = f.imei AND m.gender = 'male' AND f.gender = 'female'
+WHERE m.at BETWEEN f.at - INTERVAL 3 DAY AND f.at + INTERVAL 3 DAY
+"""
+
+STREAM_CONFIRMED_LINKS_SQL = f"""
+SELECT stat_date, user_id, {_trim('imei')} AS imei FROM cert_info WHERE user_id IS NOT NULL AND imei IS NOT NULL
+INTERSECT
+SELECT stat_date, uid, {_trim('imei')} FROM device_uid WHERE uid IS NOT NULL AND imei IS NOT NULL
+"""
+
 # Query name -> SQL computing the same rows (compared as multisets).
 EQUIVALENT_SQL: dict[str, str] = {
     "daily_demographics": DAILY_DEMOGRAPHICS_SQL,
@@ -674,7 +687,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "device_account_fanout": DEVICE_ACCOUNT_FANOUT_SQL,
     "late_rows_by_day": LATE_ROWS_BY_DAY_SQL,
     "duplicate_rows_by_day": DUPLICATE_ROWS_BY_DAY_SQL,
-    "device_profile_join": DEVICE_PROFILE_JOIN_SQL,
+    "linked_device_profiles": LINKED_DEVICE_PROFILES_SQL,
     "age_band_share_by_day": AGE_BAND_SHARE_BY_DAY_SQL,
     "device_sex_changes": DEVICE_SEX_CHANGES_SQL,
     "scan_cert_snapshot": SCAN_CERT_SNAPSHOT_SQL,
@@ -689,5 +702,7 @@ EQUIVALENT_SQL: dict[str, str] = {
     "stream_demographics": BACKFILL_DEMOGRAPHICS_SQL,
     "stream_funnel_counts": STREAM_FUNNEL_COUNTS_SQL,
     "stream_new_labels": STREAM_NEW_LABELS_SQL,
+    "stream_sex_change_alerts": STREAM_SEX_CHANGE_ALERTS_SQL,
+    "stream_confirmed_links": STREAM_CONFIRMED_LINKS_SQL,
     "stream_quarantine": STREAM_QUARANTINE_SQL,
 }

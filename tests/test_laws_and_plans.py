@@ -120,7 +120,7 @@ def test_device_profile_stands_for_every_pair(spark):
         [(" d1\t", 10, "20171220"), ("d1", 11, "20171220"), ("d1", 11, "20171220"),
          ("d2", None, "20171220"), ("d9", 12, "20171220"), ("d3", 13, "20171219")],
         "imei string, uid bigint, stat_date string")
-    profile = reports.device_profile_join(demo, links, "20171220")
+    profile = reports.linked_device_profiles(demo, links, "20171220")
     assert frame_rows(profile) == [
         ("d1", 10, 3, 1, 2, 30, 40), ("d1", 11, 3, 1, 2, 30, 40), ("d1", 11, 3, 1, 2, 30, 40),
         ("d2", None, 1, 1, 0, 8, 8)]
@@ -129,10 +129,10 @@ def test_device_profile_stands_for_every_pair(spark):
     assert profile.agg(F.sum("profile_rows")).first()[0] == pairs.count()
 
 
-def test_device_profile_joins_one_row_per_device(spark, small_dir):
-    plan = _plan(jobs.device_profile_join(spark, small_dir))
+def test_linked_device_profiles_have_one_row_per_device(spark, small_dir):
+    plan = _plan(jobs.linked_device_profiles(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
-    profile = jobs.device_profile_join(spark, small_dir)
+    profile = jobs.linked_device_profiles(spark, small_dir)
     links = jobs.device_uid(spark, small_dir).where(F.col("stat_date") == jobs.RUN_DATE)
     assert profile.count() <= links.count()
 
@@ -177,7 +177,7 @@ def test_joins_split_a_hot_key(spark, join):
     try:
         df = {"exclude": lambda: transforms.exclude_known_devices(rows, known),
               "flag": lambda: transforms.flag_new_devices(rows, known),
-              "profile": lambda: reports.device_profile_join(demographics, rows, "20171220"),
+              "profile": lambda: reports.linked_device_profiles(demographics, rows, "20171220"),
               "large_star": lambda: graph._large_star(ids.where("id > 0").select(
                   F.col("id").alias("src"), F.when(F.col("id") % 2 == 0, F.lit(0)).otherwise(F.col("id") - 1).alias("dst")))}[join]()
         df.collect()
