@@ -147,7 +147,7 @@ def test_multi_identity_accounts_counts_decoded_identities(spark):
     # account 2 repeats one person; account 3 has one person plus a record
     # whose second part is not a number; for account 4, "01" and "1" decode
     # to the same identity.
-    first_a, first_b, first_c = "11010119900101123", "11010119851231456", "11010120000229789"
+    first_a, first_b, first_c = "99010119900101123", "99010119851231456", "99010120000229789"
     rows = [
         ("d1", 1, first_a, "4", "20171201"), ("d2", 1, f"{first_a} ", "4", "20171202"),
         ("d1", 1, first_b, "3", "20171203"),
