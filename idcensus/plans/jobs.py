@@ -22,6 +22,8 @@ from idcensus.plans import (
     daily,
     exports,
     history,
+    label_spread,
+    label_trust,
     labels,
     links,
     overlap,
@@ -467,3 +469,22 @@ def private_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def reject_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per reject reason, the day from which its share changed."""
     return shifts.reject_share_shift(cert_info(spark, data_dir))
+
+
+def label_source_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source of sex labels can be trusted, judged by how the sources agree."""
+    known = load(spark, table_path(data_dir, "known_labels"))
+    return label_trust.source_accuracy(label_trust.sex_votes(cert_info(spark, data_dir), known))
+
+
+def infer_device_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sex score of every linked device that has no training label."""
+    links = label_spread.device_accounts(cert_info(spark, data_dir), device_uid(spark, data_dir))
+    return label_spread.infer_device_sex(links, training_label_set(spark, data_dir))
+
+
+def split_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training labels in folds for training, validation and test that no linked devices straddle."""
+    cert, devices = cert_info(spark, data_dir), device_uid(spark, data_dir)
+    return label_spread.split_labels(training_label_set(spark, data_dir), label_spread.device_accounts(cert, devices),
+                                     clusters.account_device_clusters(cert, devices))
