@@ -9,14 +9,17 @@ from __future__ import annotations
 import os
 import re
 import string
+from collections.abc import Iterable
 from struct import pack
 
 import numpy as np
 import sentencepiece
 import tokenizers
 
-# Words remembered per worker process; a full cache starts again.
+# Words remembered per worker process; a full cache starts again. Longer words, such
+# as sentences in scripts without spaces, are forgotten after their text.
 CACHE_WORDS = 500_000
+CACHED_LENGTH = 64
 
 # A line end, or a word with the spaces before it, or spaces at a line's end.
 SEGMENT = re.compile("\n| *[^ \n]+| +")
@@ -30,6 +33,13 @@ PLAIN_WORD = re.compile(f"([{LETTERS}]+)([{re.escape(MARKS)}]*)")
 _workers: dict[tuple[str, int], object] = {}
 
 
+def forget_long(known: dict, new: Iterable) -> None:
+    """Take long ones among ``new`` words out of a cache, which bounds its bytes."""
+    for word in new:
+        if len(word) > CACHED_LENGTH:
+            del known[word]
+
+
 def per_worker(make, content):
     """``make(content)``, once per worker process and content."""
     key = (make.__name__, hash(content))
@@ -92,9 +102,11 @@ class WordTokenizer:
         if len(known) + len(new) > CACHE_WORDS:
             known.clear()
             new = list(set(words))
-        if new:
-            known.update(self._encode_words(new))
-        return b"".join([known[w] for w in words])
+        found = self._encode_words(new) if new else {}
+        known.update(found)
+        ids = b"".join([known[w] for w in words])
+        forget_long(known, found)
+        return ids
 
 
 class PieceCounter:
@@ -133,4 +145,6 @@ class PieceCounter:
             new = list(set(missed))
         if new:
             seen.update(zip(new, self.encode_segments(new)))
-        return sum(filter(None, counts)) + sum(map(seen.__getitem__, missed))
+        total = sum(filter(None, counts)) + sum(map(seen.__getitem__, missed))
+        forget_long(seen, new)
+        return total

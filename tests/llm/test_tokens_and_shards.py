@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from idcensus.llm import sharding, token_counts, token_store
 from idcensus.llm.jobs import tokenizer_file
-from idcensus.llm.tokenizers import WordTokenizer
+from idcensus.llm.tokenizers import CACHED_LENGTH, PieceCounter, WordTokenizer
 from idcensus.session import work_path
 
 # Made-up texts with odd spacing, special strings, other scripts and very long words.
@@ -115,3 +115,13 @@ def test_words_encode_as_the_library_does():
                  "ÉCOLE, Straße. été a.́ İstanbul K. ſ! ×÷ naïve:", "x1 1,5 a_b 東京. 　  b\x85c", "", None]:
         expected = encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
         assert list(memoryview(encoder.encode(text)).cast("I")) == expected
+
+
+def test_word_caches_forget_long_words():
+    encoder = WordTokenizer(tokenizer_file("word_bpe_49k.json").read_text())
+    counter = PieceCounter((tokenizer_file("piece_bpe_32k.model").read_bytes(), ()))
+    for text in ["short " + "long" * 100 + "!" * 80, "long" * 100 + "!" * 80 + " " + "!" * 80]:
+        assert list(memoryview(encoder.encode(text)).cast("I")) == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert counter.count(text) == len(counter.pieces.encode(text))
+    assert b"short" in encoder.words and max(map(len, encoder.words)) <= CACHED_LENGTH
+    assert set(counter.seen) == {" short"}
