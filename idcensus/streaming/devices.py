@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 
@@ -15,6 +16,7 @@ from idcensus.operators.transforms import decode_identities, valid_rows
 from idcensus.sources.tables import filter_digit_prefix
 
 MICROSECOND = timedelta(microseconds=1)
+STATE_BUCKETS = 1 << 13  # a batch writes each bucket that it touches anew
 
 Chain = tuple[str, int, int]  # gender, first and last time in microseconds
 
@@ -52,7 +54,8 @@ def sex_change_alerts(records: DataFrame, window: timedelta = timedelta(days=3),
     ``update_time``; older ones may be left out. Times are kept as chains, first in each task, so a
     default device sends a few rows to its state, and its state is no larger than that of others. Chains that no record
     in time can reach any more are dropped. A device that had its alert is
-    remembered for good, with nothing but that fact. Start it inside ``large_state_store``.
+    remembered for good, with nothing but its id. Devices share ``STATE_BUCKETS`` state entries by hash, as an
+    entry and a Python call for each device would take most of the time. Start it inside ``large_state_store``.
     """
     within = window // MICROSECOND
     decoded = valid_rows(decode_identities(filter_digit_prefix(records), 0, keep={"update_time": "update_time"}))
@@ -65,32 +68,37 @@ def sex_change_alerts(records: DataFrame, window: timedelta = timedelta(days=3),
             found = rows.groupby(new.cumsum()).agg(imei=("imei", "first"), gender=("gender", "first"), first=("at", "first"), last=("at", "last"))
             yield found
 
-    def alert(key: tuple[str], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        alerted, genders, firsts, lasts = state.get if state.exists else (False, [], [], [])
-        if alerted:
-            return
-        chains = list(zip(genders, firsts, lasts))
-        for rows in batches:
-            chains = join_chains([*chains, *zip(rows["gender"], rows["first"].tolist(), rows["last"].tolist())], within)
-        if both_sexes(chains, within):
-            state.update((True, [], [], []))
-            yield pd.DataFrame({"imei": [key[0]]})
-            return
+    def alert(key: tuple[int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        alerted, *stored = state.get if state.exists else ([], [], [], [], [])
+        chains, before, seen = defaultdict(list), set(alerted), set()
+        for device, *chain in zip(*stored):
+            chains[device].append(tuple(chain))
+        for rows in () if state.hasTimedOut else batches:
+            for device, *chain in zip(*(rows[c].tolist() for c in ("imei", "gender", "first", "last"))):
+                if device not in before:
+                    chains[device].append(tuple(chain))
+                    seen.add(device)
+        for device in seen:
+            chains[device] = join_chains(chains[device], within)
+        alerts = [device for device in seen if both_sexes(chains[device], within)]
+        for device in alerts:
+            del chains[device]
         newest = state.getCurrentWatermarkMs() * 1000
-        chains = [c for c in chains if c[2] + within >= newest]
-        if chains:
-            state.update((False, *map(list, zip(*chains))))
-            state.setTimeoutTimestamp(max((max(c[2] for c in chains) + within) // 1000, newest // 1000) + 1)
+        left = [(device, *c) for device, found in chains.items() for c in found if c[2] + within >= newest]
+        if alerted or alerts or left:
+            state.update(([*alerted, *alerts], *([row[i] for row in left] for i in range(4))))
         elif state.exists:
             state.remove()
+        if left:
+            state.setTimeoutTimestamp(max((max(row[3] for row in left) + within) // 1000, newest // 1000) + 1)
+        if alerts:
+            yield pd.DataFrame({"imei": alerts})
 
     chains = timed.mapInPandas(chain, "imei string, gender string, first bigint, last bigint")
     chains = chains.withColumn("time", F.timestamp_micros("last")).withWatermark("time", f"{delay // timedelta(seconds=1)} seconds")
-    return chains.groupBy("imei").applyInPandasWithState(
-        alert, "imei string", "alerted boolean, genders array<string>, firsts array<bigint>, lasts array<bigint>",
+    return chains.withColumn("bucket", F.pmod(F.xxhash64("imei"), F.lit(STATE_BUCKETS))).groupBy("bucket").applyInPandasWithState(
+        alert, "imei string",
+        "alerted array<string>, imeis array<string>, genders array<string>, firsts array<bigint>, lasts array<bigint>",
         "append", GroupStateTimeout.EventTimeTimeout)
 
 

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from idcensus.schemas import CERT_INFO, DEVICE_UID
+from idcensus.streaming import devices
 from idcensus.streaming.daily import read_cert_stream
 from idcensus.streaming.devices import both_sexes, confirmed_links, join_chains, sex_change_alerts
 from idcensus.streaming.identities import large_state_store
@@ -67,6 +68,18 @@ def test_alert_state_is_dropped_when_nothing_can_follow(spark, tmp_path):
     assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 4
 
 
+def test_devices_share_state_entries(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(devices, "STATE_BUCKETS", 3)
+    batches = [[record(f"d{i}", "m", 0) for i in range(40)], [record(f"d{i}", "f", i / 10) for i in range(40)],
+               [record(f"d{i}", "m", 90) for i in range(20, 40)], [record(f"d{i}", "f", 91) for i in range(36)]]
+    for part in (batches[:2], batches[2:]):
+        add_files(spark, tmp_path / "in", part, CERT_INFO)
+        query = drain(spark, sex_change_alerts(read_cert_stream(spark, str(tmp_path / "in"), 1)), tmp_path)
+    found = sorted(r["imei"] for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert found == sorted(f"d{i}" for i in range(36))
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 3
+
+
 def test_links_come_once_whichever_side_is_ahead(spark, tmp_path):
     cert = [[(" a\n", 1, None, None, "20171201", None), ("a", 1, None, None, "20171201", None), ("b", 2, None, None, "20171202", None)],
             [("", 3, None, None, "20171201", None), (None, 4, None, None, "20171201", None), ("c", None, None, None, "20171201", None), ("a", 1, None, None, "20171201", None)]]
