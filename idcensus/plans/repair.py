@@ -1,8 +1,8 @@
 """Recovers records whose identity number was mistyped by one character.
 
-Two texts differ by at most one character only if they become equal when one
-character is left out of either or both. So every text is listed with all its
-shortened forms, and texts that share a form are compared. No number meets all others.
+A valid number is cut into parts and listed once without each of them. A mistyped one has
+its wrong character in one part, so both are the same around it. Only such pairs are
+compared. No number meets all others.
 """
 
 from __future__ import annotations
@@ -18,20 +18,15 @@ FULL_WIDTH_DIGITS = "".join(chr(0xFF10 + i) for i in range(10))
 # Reasons that a mistyped first part can have.
 MISTYPED = ("short_id", "bad_birth_year")
 
-# Longer texts are listed by their halves, as they would have too many shortened forms.
-# One of two halves is the same in texts that differ by one character.
-LONG = 40
+# Fewer parts give fewer rows to shuffle, and more numbers that agree by chance.
+PARTS = 4
 
 
-def neighbour_keys(text: str) -> Column:
-    """Keys of which texts share at least one if they differ by at most one character."""
-    c, size = F.col(text), F.length(text)
-    shorter = F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1))), lambda i: F.concat(c.substr(F.lit(1), i - 1), c.substr(i + 1, size)))
-    short = F.when(size <= LONG + 1, F.array_append(shorter, c)).otherwise(F.array())
-    halves = [F.floor(size / 2).cast("int"), F.floor((size - 1) / 2).cast("int")]
-    sides = [F.concat(F.lit("<"), c.substr(F.lit(1), h)) for h in halves] + [F.concat(F.lit(">"), c.substr(size - h + 1, h)) for h in halves]
-    long = F.when(size >= LONG, F.array(*sides)).otherwise(F.array())
-    return F.array_distinct(F.concat(short, long))
+def keys_around_parts(text: str, size: Column) -> list[Column]:
+    """What surrounds each part, for a text that has ``size`` characters or should have them."""
+    bounds = [F.floor(size * i / PARTS).cast("int") for i in range(PARTS + 1)]
+    return [F.concat(size.cast("string"), F.lit(f"/{i}/"), F.left(F.col(text), start), F.right(F.col(text), size - stop))
+            for i, (start, stop) in enumerate(zip(bounds, bounds[1:]))]
 
 
 def read_as_typed(c: Column | str) -> Column:
@@ -57,8 +52,10 @@ def repair_identities(cert: DataFrame) -> DataFrame:
     number = F.when(is_signed_int(second), second.try_cast("int").cast("string"))
     lost = lost.withColumns({"typed": read_as_typed("raw_first_id"), "second_id_number": F.coalesce(number, second)})
 
-    listed = valid.withColumn("key", F.explode(neighbour_keys("first_id_number")))
-    found = lost.withColumn("key", F.explode(neighbour_keys("typed"))).join(listed, ["second_id_number", "key"])
+    listed = valid.withColumn("key", F.explode(F.array(*keys_around_parts("first_id_number", F.length("first_id_number")))))
+    # The valid number can be one character shorter or longer.
+    around = [key for change in (-1, 0, 1) for key in keys_around_parts("typed", F.length("typed") + change)]
+    found = lost.withColumn("key", F.explode(F.array(*around))).join(listed, ["second_id_number", "key"])
     found = found.withColumn("distance", F.levenshtein("typed", "first_id_number", 1)).where(F.col("distance") >= 0)
     fits = found.groupBy("raw_first_id", "raw_second_id", "second_id_number", "record_count").agg(
         F.collect_set(F.struct("distance", "first_id_number")).alias("fits"))

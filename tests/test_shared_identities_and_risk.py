@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from idcensus.plans import cluster_updates, jobs, overlap, release, reports, shifts
 from idcensus.plans.clusters import account_device_clusters
-from idcensus.plans.repair import repair_identities
+from idcensus.plans.repair import PARTS, keys_around_parts, repair_identities
 from idcensus.plans.risk import account_risk
 from idcensus.schemas import CERT_INFO, DEVICE_UID
 from idcensus.sources.sinks import overwrite_days
@@ -48,6 +48,19 @@ def test_two_possible_numbers_repair_nothing(spark):
         ("x99000119900101124", "2"): "99000119900101124", ("99000119x00101124", "02"): "99000119900101124"}
 
 
+def test_numbers_one_character_apart_share_one_of_few_keys(spark):
+    random, pairs = np.random.default_rng(4), []
+    for size in range(1, 45):
+        text = "".join(random.choice(list("0123"), size))
+        for at in range(size + 1):
+            pairs += [(text, text[:at] + "x" + text[at:])] + [(text, text[:at] + new + text[at + 1:]) for new in ("", "x") if at < size]
+    rows = spark.createDataFrame(pairs, "valid string, typed string")
+    listed = keys_around_parts("valid", F.length("valid"))
+    around = [key for change in (-1, 0, 1) for key in keys_around_parts("typed", F.length("typed") + change)]
+    assert len(listed) == PARTS <= 4
+    assert rows.where(~F.arrays_overlap(F.array(*listed), F.array(*around))).count() == 0
+
+
 def test_kept_clusters_equal_a_full_rebuild(spark, small_dir):
     cert, devices = jobs.cert_info(spark, small_dir), jobs.device_uid(spark, small_dir)
     tables, before = cluster_updates.ClusterTables.empty(spark), None
