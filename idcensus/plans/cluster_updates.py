@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from idcensus.functions.text import clean_text
-from idcensus.operators.graph import connected_components, star_edges
+from idcensus.operators.graph import connected_components
 from idcensus.session import ensure_checkpoint_dir
 
 ACCOUNTS = "account_id bigint, cluster_id bigint"
@@ -71,14 +71,20 @@ def add_links(stored: ClusterTables, links: DataFrame) -> ClusterTables:
     links = links.join(known, links["account_id"].eqNullSafe(known["_account"]), "left").select(
         "account_id", "key", F.coalesce("cluster_id", "account_id").alias("node"), F.col("cluster_id").isNull().alias("new"))
     links = links.checkpoint()
-    touched = stored.keys.join(links.select("key").distinct(), "key", "left_semi")
-    members = links.where("key IS NOT NULL").select("key", "node").unionByName(
-        touched.select("key", F.col("cluster_id").alias("node"))).distinct().checkpoint()
-    moved = connected_components(links.select("node").unionByName(members.select("node")), star_edges(members, ["key"], "node"))
-    moved = moved.checkpoint()
+    # One row per key keeps the texts of keys out of most shuffles. Least and greatest skip nulls.
+    keys = links.where("key IS NOT NULL").groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last"))
+    keys = keys.join(stored.keys.withColumnRenamed("cluster_id", "stored"), "key", "left").select(
+        "key", "stored", F.least("first", "stored").alias("cluster_id"), F.greatest("last", "stored").alias("last")).checkpoint()
+    # Most keys have one node and link nothing.
+    shared = keys.where("cluster_id < last").select(F.col("key").alias("_key"), "stored", F.col("cluster_id").alias("dst"))
+    # Null-safe, so that Spark shuffles both sides and can split a default device.
+    edges = links.join(shared, links["key"].eqNullSafe(shared["_key"])).select(F.col("node").alias("src"), "dst").unionByName(
+        shared.where("stored IS NOT NULL").select(F.col("stored").alias("src"), "dst"))
+    nodes = links.select("node").unionByName(shared.select(F.col("stored").alias("node")))
+    moved = connected_components(nodes, edges).where("node != component").checkpoint()
 
     new_accounts = links.where("new").select("account_id", F.col("account_id").alias("cluster_id")).distinct()
-    new_keys = members.groupBy("key").agg(F.min("node").alias("cluster_id")).join(stored.keys, "key", "left_anti")
+    new_keys = keys.where("stored IS NULL").select("key", "cluster_id")
     return ClusterTables(_relabel(stored.accounts.unionByName(new_accounts), moved),
                          _relabel(stored.keys.unionByName(new_keys), moved))
 

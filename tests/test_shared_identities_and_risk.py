@@ -86,6 +86,14 @@ def test_merges_name_old_clusters_and_sizes(spark):
     assert sorted(map(tuple, found.collect())) == [(1, 2, 1, 4), (3, 1, 1, 4)]
 
 
+def test_stored_keys_are_shuffled_once_to_be_kept(spark):
+    links = cluster_updates.account_keys(cert_rows(spark, [("a", 1, None, None, "1"), ("a", 2, None, None, "1")]), spark.createDataFrame([], DEVICE_UID))
+    tables = cluster_updates.add_links(cluster_updates.ClusterTables.empty(spark), links)
+    # One join, which gives moved clusters their new ids: its two sides.
+    plan = tables.keys._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") <= 2
+
+
 def test_overlaps_of_any_ranges_from_summaries(spark, mid_dir):
     cert = jobs.cert_info(spark, mid_dir)
     summaries = overlap.daily_summaries(cert).checkpoint()
