@@ -8,8 +8,11 @@ from pyspark.sql.types import StructType
 
 from idcensus.plans.daily import backfill_demographics, new_labels, read_day
 from idcensus.schemas import CERT_RECORD, DEMOGRAPHICS, DEVICE_UID, NEW_LABELS
+from idcensus.session import ensure_checkpoint_dir
 from idcensus.sources.sinks import overwrite_days, overwrite_partition, overwrite_table, read_partitioned
 
+# Up to so many requests are sent to every task, so that the stored rows need no shuffle to meet them.
+SENT_REQUESTS = 1_000_000
 DEVICE_LINK = StructType([f for f in DEVICE_UID.fields if f.name != "stat_date"])
 
 
@@ -29,7 +32,7 @@ def erase_rows(target: str, schema: StructType, account: str, requests: DataFram
         requests, stored[account] == requests["_account"], "left_anti")
     # Written days can't be told from emptied ones afterwards, so they are counted first.
     filled = {r["stat_date"] for r in kept.select("stat_date").distinct().collect()}
-    overwrite_days(kept, target, schema)
+    overwrite_days(kept, target, schema, gather=False)
     for day in found.keys() - filled:
         overwrite_partition(requests.sparkSession.createDataFrame([], schema), target, day, schema)
     return found
@@ -47,7 +50,10 @@ def erase_accounts(requests: DataFrame, cert_table: str, device_table: str, demo
     again. Returns ``table_name`` and ``rows_erased``, no values.
     """
     spark = requests.sparkSession
-    requests = requests.select(F.col("account").alias("_account")).where("_account IS NOT NULL").distinct()
+    ensure_checkpoint_dir(spark)
+    requests = requests.select(F.col("account").alias("_account")).where("_account IS NOT NULL").distinct().checkpoint()
+    if requests.count() <= SENT_REQUESTS:
+        requests = F.broadcast(requests)
     # Found before the records go, as a stopped run may have erased those already.
     stale = days_with(read_partitioned(spark, demographics_table, DEMOGRAPHICS), "uid", requests)
     links = erase_rows(device_table, DEVICE_LINK, "uid", requests)
