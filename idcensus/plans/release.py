@@ -5,6 +5,7 @@ from __future__ import annotations
 import secrets
 from fractions import Fraction
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,8 @@ from idcensus.session import ensure_checkpoint_dir
 
 REGION_LENGTH = 6
 AXES = ("region", "birthday")
+TASK_CELLS = 20_000  # a group with no more pairs of region and birthday is divided in one task
+GROUP = "region_from string, region_to string, birthday_from string, birthday_to string, person_count bigint, male_count bigint"
 
 
 def _cuts(cells: DataFrame, axis: str, k: int, values: int) -> DataFrame:
@@ -31,6 +34,38 @@ def _cuts(cells: DataFrame, axis: str, k: int, values: int) -> DataFrame:
     return allowed.select("group", F.struct("spread", F.abs(2 * F.col("below") - F.col("all")).alias("uneven"), F.lit(axis).alias("axis"), "value").alias("cut"))
 
 
+def _best_cut(places: np.ndarray, persons: np.ndarray, axis: str, k: int, values: int) -> tuple | None:
+    """The least of the cuts that ``_cuts`` finds for one group, whose values are given by their places in order."""
+    order = np.argsort(places, kind="stable")
+    places, below = places[order], np.cumsum(persons[order])
+    last = np.flatnonzero(np.diff(places))  # of each value but the highest
+    allowed = last[(below[last] >= k) & (below[-1] - below[last] >= k)]
+    if not len(allowed):
+        return None
+    uneven = np.abs(2 * below[allowed] - below[-1])
+    best = int(np.argmin(uneven))
+    return -(len(last) + 1) / values, int(uneven[best]), axis, int(places[allowed[best]])
+
+
+def _divide(cells: pd.DataFrame, k: int, values: dict[str, int]) -> pd.DataFrame:
+    """Divide one group as far as possible; one row per group that is left."""
+    places, names = zip(*(pd.factorize(cells[axis], sort=True) for axis in AXES))
+    places, names = dict(zip(AXES, places)), dict(zip(AXES, names))
+    persons, males = cells["persons"].to_numpy(), cells["males"].to_numpy()
+    left, found = [np.arange(len(cells))], []
+    while left:
+        rows = left.pop()
+        cuts = [_best_cut(places[axis][rows], persons[rows], axis, k, values[axis]) for axis in AXES]
+        if cut := min(filter(None, cuts), default=None):
+            *_, axis, value = cut
+            low = places[axis][rows] <= value
+            left += [rows[low], rows[~low]]
+        else:
+            ends = [names[axis][end(places[axis][rows])] for axis in AXES for end in (np.min, np.max)]
+            found.append((*ends, persons[rows].sum(), males[rows].sum()))
+    return pd.DataFrame(found, columns=[column.split()[0] for column in GROUP.split(", ")])
+
+
 def anonymous_groups(people: DataFrame, k: int = 10) -> DataFrame:
     """Divide people into groups of at least ``k`` by ranges of region and birthday.
 
@@ -38,7 +73,8 @@ def anonymous_groups(people: DataFrame, k: int = 10) -> DataFrame:
     ``gender``. All groups are cut in two at the same time, each near its median, until none can be cut
     any more without leaving fewer than ``k`` on one side (LeFevre, DeWitt and
     Ramakrishnan, "Mondrian multidimensional k-anonymity", ICDE 2006). Work is done on counts
-    per region and birthday, so people leave their task only as part of a count. Fewer
+    per region and birthday, so people leave their task only as part of a count. Groups
+    of up to ``TASK_CELLS`` such counts are divided to the end in one task each. Fewer
     than ``k`` people in all give no group.
     """
     ensure_checkpoint_dir(people.sparkSession)
@@ -46,9 +82,16 @@ def anonymous_groups(people: DataFrame, k: int = 10) -> DataFrame:
         F.count(F.lit(1)).alias("persons"), F.count_if(F.col("gender") == MALE).alias("males"))
     cells = cells.withColumn("group", F.lit("")).checkpoint()
     values = cells.agg(*[F.count_distinct(axis).alias(axis) for axis in AXES]).first()
-    done = cells.where("false")
+    values = {axis: max(values[axis], 1) for axis in AXES}
+    done = small = cells.where("false")
     while True:
-        region, birthday = (_cuts(cells, axis, k, max(values[axis], 1)) for axis in AXES)
+        sizes = cells.groupBy("group").agg(F.count(F.lit(1)).alias("size"))
+        large = [r["group"] for r in sizes.where(F.col("size") > TASK_CELLS).collect()]
+        small = small.unionByName(cells.where(~F.col("group").isin(large)))
+        if not large:
+            break
+        cells = cells.where(F.col("group").isin(large))
+        region, birthday = (_cuts(cells, axis, k, values[axis]) for axis in AXES)
         cuts = region.unionByName(birthday)
         cuts = cuts.groupBy(F.col("group").alias("_group")).agg(F.min("cut").alias("cut"))
         # Null-safe, so that Spark shuffles both sides and can split a large group.
@@ -57,11 +100,10 @@ def anonymous_groups(people: DataFrame, k: int = 10) -> DataFrame:
         value = F.when(F.col("cut.axis") == "region", F.col("region")).otherwise(F.col("birthday"))
         half = F.when(value <= F.col("cut.value"), F.lit("0")).otherwise(F.lit("1"))
         cells = found.where("cut IS NOT NULL").withColumn("group", F.concat("group", half)).select(*cells.columns)
-        if not cells.limit(1).count():
-            break
     groups = done.groupBy("group").agg(
         *[f(axis).alias(f"{axis}_{end}") for axis in AXES for f, end in ((F.min, "from"), (F.max, "to"))],
         F.sum("persons").alias("person_count"), F.sum("males").alias("male_count"))
+    groups = groups.drop("group").unionByName(small.groupBy("group").applyInPandas(lambda rows: _divide(rows, k, values), GROUP))
     return groups.where(F.col("person_count") >= k).select(
         "region_from", "region_to", "birthday_from", "birthday_to", "person_count", "male_count",
         (F.col("person_count") - F.col("male_count")).alias("female_count"))

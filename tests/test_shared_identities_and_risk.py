@@ -156,6 +156,13 @@ def test_groups_hide_people_and_cannot_be_cut(spark, small_dir, k):
             assert not any(values[j - 1] != values[j] and k <= j <= len(own) - k for j in range(1, len(own)))
 
 
+def test_groups_are_the_same_divided_in_one_task_or_by_many(spark, small_dir, monkeypatch):
+    people = reports.latest_per_identity(reports.all_day_demographics(jobs.cert_info(spark, small_dir)))
+    in_one_task = release.anonymous_groups(people, 10).collect()
+    monkeypatch.setattr(release, "TASK_CELLS", 100)
+    assert sorted(release.anonymous_groups(people, 10).collect()) == sorted(in_one_task)
+
+
 def test_too_few_people_give_no_group(spark, small_dir):
     people = reports.all_day_demographics(jobs.cert_info(spark, small_dir)).limit(4)
     assert release.anonymous_groups(people, 5).collect() == []
