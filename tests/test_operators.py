@@ -160,3 +160,14 @@ def test_multi_identity_accounts_counts_decoded_identities(spark):
     out = reports.multi_identity_accounts(df)
     assert out.columns == ["uid", "identity_count", "device_count", "first_day", "last_day"]
     assert frame_rows(out) == [(1, 2, 2, "20171201", "20171203")]
+
+
+def test_distinct_values_are_not_held_where_rows_are_read(spark):
+    rows = [("a", "1", "23", "d", "20171202"), ("a", "12", "3", "d", "20171201"), ("a", "12", "3", None, "20171203"),
+            ("a", None, "3", "e", "20171202"), (None, "1", "2", "d", "20171201"), (None, "1", "2", "d", "20171201")]
+    df = spark.createDataFrame(rows, "k string, a string, b string, c string, stat_date string")
+    out = reports.count_values(df, ["k"], {"pairs": ["a", "b"], "singles": ["c"]})
+    assert set(map(tuple, out.collect())) == {("a", 2, 2, "20171201", "20171203"), (None, 1, 1, "20171201", "20171201")}
+    # The plan lists the last step first: below the last exchange nothing is sorted or grouped.
+    reading = out._jdf.queryExecution().sparkPlan().toString().rsplit("REPARTITION_BY_COL", 1)[1]
+    assert "Aggregate" not in reading and "Sort" not in reading
