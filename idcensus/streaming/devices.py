@@ -17,6 +17,7 @@ from idcensus.sources.tables import filter_digit_prefix
 
 MICROSECOND = timedelta(microseconds=1)
 STATE_BUCKETS = 1 << 13  # a batch writes each bucket that it touches anew
+LINK_BUCKETS = 1 << 10  # for each day
 
 Chain = tuple[str, int, int]  # gender, first and last time in microseconds
 
@@ -105,16 +106,38 @@ def sex_change_alerts(records: DataFrame, window: timedelta = timedelta(days=3),
 def confirmed_links(records: DataFrame, devices: DataFrame, delay: timedelta = timedelta(days=30)) -> DataFrame:
     """Links of a day, account and device once both streams have shown them, each once.
 
-    Both sides drop repeats before they are joined, so a link matches one row only.
-    The day is part of the key and has a watermark: state of days more than ``delay``
-    behind the newest day is dropped, and rows of such days may be left out. Days
-    that are no dates count as missing, like missing accounts and devices.
+    The links of a day share ``LINK_BUCKETS`` state entries by hash. An entry tells which of
+    its links each stream has shown, and is dropped when its day is more than ``delay``
+    behind the newest day; rows of such days may be left out. Days that are no dates count
+    as missing, like missing accounts and devices. Start it inside ``large_state_store``.
     """
-    def links(rows: DataFrame, account: str) -> DataFrame:
-        found = rows.select("stat_date", F.col(account).alias("user_id"), clean_text("imei").alias("imei"),
+    def links(rows: DataFrame, account: str, source: int) -> DataFrame:
+        found = rows.select("stat_date", F.col(account).alias("user_id"), clean_text("imei").alias("imei"), F.lit(source).alias("source"),
                             F.try_to_timestamp("stat_date", F.lit("yyyyMMdd")).alias("day"))
         found = found.where("day IS NOT NULL AND user_id IS NOT NULL AND imei IS NOT NULL")
-        return found.withWatermark("day", f"{delay.days} days").dropDuplicates(["stat_date", "user_id", "imei", "day"])
+        # A row at the watermark is late already, so a second more keeps the last day in time.
+        return found.withWatermark("day", f"{delay.days} days 1 second")
 
-    both = links(records, "user_id").join(links(devices, "uid"), ["stat_date", "user_id", "imei", "day"])
-    return both.select("stat_date", "user_id", "imei")
+    def confirm(key: tuple[str, pd.Timestamp, int], batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        accounts, imeis, sources = state.get if state.exists else ([], [], [])
+        shown, confirmed = dict(zip(zip(accounts, imeis), sources)), []
+        for rows in batches:
+            for account, imei, source in zip(*(rows[c].tolist() for c in ("user_id", "imei", "source"))):
+                before = shown.get((account, imei), 0)
+                if before | source != before:
+                    shown[account, imei] = before | source
+                    if before:
+                        confirmed.append((key[0], account, imei))
+        state.update(([account for account, _ in shown], [imei for _, imei in shown], list(shown.values())))
+        state.setTimeoutTimestamp(max(int(rows["day_ms"].iloc[0]), state.getCurrentWatermarkMs() + 1))
+        if confirmed:
+            yield pd.DataFrame(confirmed, columns=["stat_date", "user_id", "imei"])
+
+    both = links(records, "user_id", 1).unionByName(links(devices, "uid", 2)).withColumn("day_ms", F.unix_millis("day"))
+    bucket = F.pmod(F.xxhash64("user_id", "imei"), F.lit(LINK_BUCKETS))
+    return both.withColumn("bucket", bucket).groupBy("stat_date", "day", "bucket").applyInPandasWithState(
+        confirm, "stat_date string, user_id bigint, imei string", "accounts array<bigint>, imeis array<string>, sources array<int>",
+        "append", GroupStateTimeout.EventTimeTimeout)

@@ -100,3 +100,14 @@ def test_link_state_of_old_days_is_dropped(spark, tmp_path):
     streams = read_cert_stream(spark, str(tmp_path / "cert"), 1), read_cert_stream(spark, str(tmp_path / "map"), 1, DEVICE_UID)
     query = drain(spark, confirmed_links(*streams), tmp_path)
     assert all(state["numRowsTotal"] <= 6 for state in query.lastProgress["stateOperators"])
+
+
+def test_links_share_state_entries_and_may_be_as_late_as_allowed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(devices, "LINK_BUCKETS", 3)
+    add_files(spark, tmp_path / "cert", [[(f"d{i}", i, None, None, "20171201", None) for i in range(40)], [("new", 1, None, None, "20171231", None)]], CERT_INFO)
+    add_files(spark, tmp_path / "map", [[("new", 1, "20171231")], [("none", 1, "20171231")], [(f"d{i}", i, "20171201") for i in range(30)]], DEVICE_UID)
+    streams = read_cert_stream(spark, str(tmp_path / "cert"), 1), read_cert_stream(spark, str(tmp_path / "map"), 1, DEVICE_UID)
+    query = drain(spark, confirmed_links(*streams), tmp_path)
+    found = sorted(tuple(r) for r in spark.read.parquet(f"{tmp_path}/out").collect())
+    assert found == sorted([("20171231", 1, "new"), *(("20171201", i, f"d{i}") for i in range(30))])
+    assert sum(state["numRowsTotal"] for state in query.lastProgress["stateOperators"]) <= 6
