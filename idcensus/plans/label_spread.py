@@ -13,6 +13,7 @@ from idcensus.session import ensure_checkpoint_dir
 FOLDS = {"train": 0.8, "validation": 0.1, "test": 0.1}
 LARGE_SHARE = 0.01  # clusters with a larger share of the devices are placed one by one
 HASH_RANGES = 1024
+TRIMS = 2  # how often accounts and devices with one open link are solved before the others
 
 
 def device_accounts(cert: DataFrame, devices: DataFrame) -> DataFrame:
@@ -27,33 +28,52 @@ def infer_device_sex(links: DataFrame, labels: DataFrame, follow: float = 0.85,
 
     ``links`` are ``device_accounts``; ``labels`` have one ``imei`` and ``sex`` per device. Every account
     and every unlabelled device scores ``follow`` times the mean score of what it is linked to, plus
-    ``(1 - follow) / 2``. Both are updated in turns, and each step goes a little further than the
-    mean says (cyclic Chebyshev iteration, Golub and Varga, 1961), which takes about a quarter of
-    the steps of plain averaging.
+    ``(1 - follow) / 2``. Most nodes have one open link. They are solved exactly, by putting their
+    equation into that of their neighbour. For the others, accounts and devices are updated in turns, and
+    each step goes a little further than the mean says (cyclic Chebyshev iteration, Golub and Varga,
+    1961), which takes about a quarter of the steps of plain averaging.
     """
     ensure_checkpoint_dir(links.sparkSession)
     labels = labels.select(F.col("imei").alias("_imei"), F.col("sex").cast("double").alias("label"))
     # Null-safe conditions make Spark shuffle both sides, so that it can split a default device.
     links = links.join(labels, links["device"].eqNullSafe(labels["_imei"]), "left").select("device", "account", "label").checkpoint()
-    open_links = links.where("label IS NULL")
+    open_links = links.where("label IS NULL").select("device", "account")
 
-    def nodes(rows: DataFrame, node: str) -> DataFrame:
-        """Each node's number of links, the sum of labels it is linked to, and a first score."""
+    def equations(rows: DataFrame, node: str) -> DataFrame:
+        """A node's score is ``base`` plus ``weight`` times the sum of the scores that it has open links to."""
+        weight = follow / F.count(F.lit(1))
         return rows.groupBy(F.col(node).alias("node")).agg(
-            F.count(F.lit(1)).alias("links"), F.coalesce(F.sum("label"), F.lit(0.0)).alias("given"),
-            F.lit(0.5).alias("score")).checkpoint()
+            ((1 - follow) / 2 + weight * F.coalesce(F.sum("label"), F.lit(0.0))).alias("base"), weight.alias("weight")).checkpoint()
+
+    nodes = {"account": equations(links, "account"), "device": equations(links.where("label IS NULL"), "device")}
+    solved = []
+    for here, there in TRIMS * [("account", "device"), ("device", "account")]:
+        ends = open_links.groupBy(F.col(here).alias("node")).agg(F.count(F.lit(1)).alias("n"), F.min(there).alias("other"))
+        ends = ends.where("n = 1").join(nodes[here], "node").select("node", "other", "base", "weight").checkpoint()
+        solved.append((here, there, ends))
+        nodes[here] = nodes[here].join(ends, "node", "left_anti").checkpoint()
+        put_in = ends.groupBy(F.col("other").alias("node")).agg(F.sum("base").alias("more"), F.sum("weight").alias("back"))
+        own = 1 - F.col("weight") * F.coalesce("back", F.lit(0.0))  # what is left of the node's own score
+        base = F.col("base") + F.col("weight") * F.coalesce("more", F.lit(0.0))
+        nodes[there] = nodes[there].join(put_in, "node", "left").select(
+            "node", (base / own).alias("base"), (F.col("weight") / own).alias("weight")).checkpoint()
+        open_links = open_links.join(ends, open_links[here].eqNullSafe(ends["node"]), "left_anti").checkpoint()
+
+    def start(node: str) -> DataFrame:
+        linked = open_links.select(F.col(node).alias("node")).distinct()
+        return nodes[node].join(linked, "node", "left_semi").withColumn("score", F.lit(0.5)).checkpoint()
 
     def update(old: DataFrame, here: str, there: str, others: DataFrame, reach: float) -> DataFrame:
         arriving = open_links.join(others, open_links[there].eqNullSafe(others["node"])).select(
             F.col(here).alias("node"), F.col("score").alias("arriving"))
         rows = old.unionByName(arriving, allowMissingColumns=True).groupBy("node").agg(
-            F.max("links").alias("links"), F.max("given").alias("given"), F.max("score").alias("score"),
-            F.coalesce(F.sum("arriving"), F.lit(0.0)).alias("arriving"))
-        mean = (F.col("given") + F.col("arriving")) / F.col("links")
-        new = (1 - follow) / 2 + follow * mean
-        return rows.select("node", "links", "given", (F.col("score") + reach * (new - F.col("score"))).alias("score")).checkpoint()
+            F.max("base").alias("base"), F.max("weight").alias("weight"), F.max("score").alias("score"),
+            F.sum("arriving").alias("arriving"))
+        new = F.col("base") + F.col("weight") * F.col("arriving")
+        return rows.select("node", "base", "weight", (F.col("score") + reach * (new - F.col("score"))).alias("score")).checkpoint()
 
-    accounts, devices = nodes(links, "account"), nodes(open_links, "device")
+    accounts, devices = start("account"), start("device")
+    # Solving the ends leaves no node a larger total weight than ``follow``.
     shrink = follow / (1 + math.sqrt(1 - follow**2))  # of the error, in each update
     reach = 1.0
     for i in range(math.ceil(math.log(precision / 2) / math.log(shrink) / 2)):
@@ -61,7 +81,16 @@ def infer_device_sex(links: DataFrame, labels: DataFrame, follow: float = 0.85,
         reach = 1 / (1 - follow**2 * reach / (4 if i else 2))
         devices = update(devices, "device", "account", accounts, reach)
         reach = 1 / (1 - follow**2 * reach / 4)
-    return devices.select(F.col("node").alias("imei"), F.col("score").alias("male_score"))
+
+    scores = {name: nodes[name].join(found.select("node", "score"), "node", "left").select("node", F.coalesce("score", "base").alias("score"))
+              for name, found in (("account", accounts), ("device", devices))}
+    # No device waits for the accounts that were solved first.
+    for here, there, ends in reversed(solved[1:]):
+        others = scores[there].select(F.col("node").alias("_node"), "score")
+        found = ends.join(others, ends["other"].eqNullSafe(others["_node"])).select(
+            "node", (F.col("base") + F.col("weight") * F.col("score")).alias("score"))
+        scores[here] = scores[here].unionByName(found).checkpoint()
+    return scores["device"].select(F.col("node").alias("imei"), F.col("score").alias("male_score"))
 
 
 def place_large(sizes: list[int], total: int) -> tuple[list[str], dict[str, float]]:

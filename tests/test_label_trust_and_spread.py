@@ -84,6 +84,17 @@ def test_inferred_sexes_solve_the_equations(spark):
     assert label_spread.infer_device_sex(frame.limit(0), known).count() == 0
 
 
+def test_devices_at_the_ends_of_links_are_solved_without_iteration(spark):
+    links = spark.createDataFrame([("known", 1), ("a", 1), ("a", 2), ("b", 2), ("b", 3), ("a", 4)], LINKS)
+    known = spark.createDataFrame([("known", 1)], "imei string, sex int")
+    found = {r["imei"]: r["male_score"] for r in label_spread.infer_device_sex(links, known, precision=0.5).collect()}
+    # Scores of a, b and the accounts 1 to 4.
+    weights = np.array([[0, 0, 1 / 3, 1 / 3, 0, 1 / 3], [0, 0, 0, 1 / 2, 1 / 2, 0], [1 / 2, 0, 0, 0, 0, 0],
+                        [1 / 2, 1 / 2, 0, 0, 0, 0], [0, 1, 0, 0, 0, 0], [1, 0, 0, 0, 0, 0]])
+    solved = np.linalg.solve(np.eye(6) - 0.85 * weights, 0.075 + 0.85 * np.array([0, 0, 1 / 2, 0, 0, 0]))
+    assert found == pytest.approx({"a": solved[0], "b": solved[1]}, abs=1e-12)
+
+
 def test_linked_devices_share_a_fold_and_folds_have_their_sizes(spark, small_dir):
     cert, devices = jobs.cert_info(spark, small_dir), jobs.device_uid(spark, small_dir)
     labels = jobs.training_label_set(spark, small_dir)
